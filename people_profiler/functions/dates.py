@@ -25,6 +25,7 @@ def _valid_date(y: Column, m: Column, d: Column) -> Column:
 def parse_dob(c: Column | str) -> Column:
     """DATE written exactly as yyyy-mm-dd or dd/mm/yyyy, else NULL."""
     s = F.col(c) if isinstance(c, str) else c
+    # Read the parts once from whichever layout matches.
     iso = s.rlike(_ISO)
     dmy = s.rlike(_DMY)
     y = F.when(iso, F.regexp_extract(s, _ISO, 1)).when(dmy, F.regexp_extract(s, _DMY, 3)).cast("int")
