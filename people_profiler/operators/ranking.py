@@ -1,12 +1,13 @@
-"""Running totals and ordinals within groups, without one task per group.
+"""Running totals, running maxima and ordinals within groups, without one
+task per group.
 
 A window ``partitionBy(group).orderBy(...)`` sends every row of a group to a
 single task, which breaks when one group (one dataset, one bulk upload)
 holds a large share of all rows. Here the rows are range-partitioned on
 (group, order), so a large group is spread over many slices. Each slice
-totals its own rows; a small table of per-slice totals gives every slice its
-offset; the final window runs per (group, slice), which is bounded by the
-size of a range partition.
+aggregates its own rows; a small table of per-slice aggregates gives every
+slice the value carried in from the slices before it; the final window runs
+per (group, slice), which is bounded by the size of a range partition.
 """
 
 from __future__ import annotations
@@ -16,48 +17,72 @@ from pyspark.sql import functions as F
 
 from people_profiler.runtime import freeze, null_safe_join, shuffle_partitions
 
+SUM = "sum"
+MAX = "max"
 
-def running_total(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    weight: str | None = None,
-    cum_col: str = "_cum",
-    total_col: str = "_total",
+
+def running_aggregates(
+    df: DataFrame, keys: list[str], order: list[str], specs: dict[str, tuple[str, str]]
 ) -> DataFrame:
-    """Add ``cum_col``, the inclusive running sum of ``weight`` (1 per row by
-    default) over rows of the same ``keys`` sorted by ``order``, and
-    ``total_col``, the sum over the whole group.
+    """Add one inclusive running aggregate per entry of ``specs``.
 
-    ``order`` should be unique within a group for a well-defined result.
+    ``specs`` maps an output column to ``(input column, "sum" | "max")``;
+    rows of the same ``keys`` are taken in ``order`` (unique within a group
+    for a well-defined result). NULL inputs are ignored, as in SQL.
     """
     spark = df.sparkSession
-    w: Column = F.col(weight) if weight else F.lit(1).cast("long")
     sort_cols = [F.col(c) for c in keys + order]
-    # Freeze the range split so that slice totals and rows agree even if a
-    # stage is recomputed after an executor loss.
+    # Freeze the range split so that slice aggregates and rows agree even if
+    # a stage is recomputed after an executor loss.
     sliced = freeze(
         df.repartitionByRange(shuffle_partitions(spark), *sort_cols).withColumn(
             "_slice", F.spark_partition_id()
         )
     )
-    per_slice = sliced.groupBy(*keys, "_slice").agg(F.sum(w).alias("_slice_sum"))
-    group = Window.partitionBy(*keys)
-    offsets = per_slice.select(
+    agg_fn = {SUM: F.sum, MAX: F.max}
+    per_slice = sliced.groupBy(*keys, "_slice").agg(
+        *[agg_fn[how](F.col(src)).alias(f"_s_{out}") for out, (src, how) in specs.items()]
+    )
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(
         *keys,
         "_slice",
-        (F.sum("_slice_sum").over(group.orderBy("_slice")) - F.col("_slice_sum")).alias("_offset"),
-        F.sum("_slice_sum").over(group).alias(total_col),
+        *[agg_fn[how](F.col(f"_s_{out}")).over(before).alias(f"_c_{out}") for out, (src, how) in specs.items()],
     )
-    joined = null_safe_join(sliced, offsets, keys + ["_slice"])
+    joined = null_safe_join(sliced, carried, keys + ["_slice"])
     within = (
         Window.partitionBy(*keys, "_slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return joined.withColumn(cum_col, F.col("_offset") + F.sum(w).over(within)).drop(
-        "_slice", "_offset"
-    )
+    out = joined
+    for name, (src, how) in specs.items():
+        local = agg_fn[how](F.col(src)).over(within)
+        carry = F.col(f"_c_{name}")
+        if how == SUM:
+            value = F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
+        else:
+            value = F.greatest(carry, local)
+        out = out.withColumn(name, value)
+    return out.drop("_slice", *[f"_c_{n}" for n in specs])
+
+
+def running_total(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    weight: str | None = None,
+    cum_col: str = "_cum",
+    total_col: str = "_total",
+) -> DataFrame:
+    """Add ``cum_col``, the inclusive running sum of ``weight`` (1 per row by
+    default) over rows of the same ``keys`` sorted by ``order``, and
+    ``total_col``, the sum over the whole group."""
+    w: Column = F.col(weight) if weight else F.lit(1).cast("long")
+    with_w = df.withColumn("_w", w)
+    ran = running_aggregates(with_w, keys, order, {cum_col: ("_w", SUM)})
+    totals = with_w.groupBy(*keys).agg(F.sum("_w").alias(total_col))
+    return null_safe_join(ran, totals, keys).drop("_w")
 
 
 def ordinal(df: DataFrame, keys: list[str], order: list[str], out: str = "position") -> DataFrame:
