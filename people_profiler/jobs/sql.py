@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from people_profiler.jobs.datasets import stored_lines
-from people_profiler.plans import sql_requests
+from people_profiler.plans import sql_families, sql_requests
 from people_profiler.runtime import fresh_dir
 from people_profiler.sources import scans
 from people_profiler.sources.tables import read_table
@@ -43,3 +43,56 @@ def sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_query_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, validated, text_root = _prepared(spark, tables_dir)
     return sql_requests.export_requests(spark, requests, validated, text_root, fresh_dir(spark, "query-export"))
+
+
+def _family(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    people = read_table(spark, tables_dir, "person_records")
+    return sql_families.sql_query(spark, people, sql_families.FAMILIES[name])
+
+
+def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_query")
+
+
+def sql_filter_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_filter_project")
+
+
+def sql_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_aggregate")
+
+
+def sql_equi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_equi_join")
+
+
+def sql_theta_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_theta_join")
+
+
+def sql_subquery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_subquery")
+
+
+def sql_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_grouping_sets")
+
+
+def sql_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_window")
+
+
+def sql_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_top_k")
+
+
+def sql_set_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_set_ops")
+
+
+def sql_scalar_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_scalar_functions")
+
+
+def sql_nested_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _family(spark, tables_dir, "sql_nested_functions")
