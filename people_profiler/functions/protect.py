@@ -23,7 +23,13 @@ def _check_key(key: bytes, iv: bytes | None) -> None:
 
 def encrypt_text(c: Column | str, key: bytes, iv: bytes | None = None) -> Column:
     """Encrypt one text column; NULL stays NULL. A fresh random IV per value
-    unless ``iv`` is given."""
+    unless ``iv`` is given.
+
+    With random IVs every evaluation gives new ciphertext, and Spark may
+    evaluate the expression more than once in one plan (for example in a
+    filter and in the projection above it). Write or checkpoint encrypted
+    output before deriving anything else from the ciphertext.
+    """
     _check_key(key, iv)
     col = F.col(c) if isinstance(c, str) else c
     args = [F.encode(col, "UTF-8"), F.lit(key), F.lit("CBC"), F.lit("PKCS")]
