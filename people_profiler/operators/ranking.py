@@ -22,13 +22,19 @@ MAX = "max"
 
 
 def running_aggregates(
-    df: DataFrame, keys: list[str], order: list[str], specs: dict[str, tuple[str, str]]
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    specs: dict[str, tuple[str, str]],
+    group_totals: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add one inclusive running aggregate per entry of ``specs``.
 
     ``specs`` maps an output column to ``(input column, "sum" | "max")``;
     rows of the same ``keys`` are taken in ``order`` (unique within a group
     for a well-defined result). NULL inputs are ignored, as in SQL.
+    ``group_totals`` maps further output columns to a ``specs`` entry whose
+    whole-group value (over all rows of the group) is wanted as well.
     """
     spark = df.sparkSession
     sort_cols = [F.col(c) for c in keys + order]
@@ -44,10 +50,13 @@ def running_aggregates(
         *[agg_fn[how](F.col(src)).alias(f"_s_{out}") for out, (src, how) in specs.items()]
     )
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    totals = group_totals or {}
     carried = per_slice.select(
         *keys,
         "_slice",
         *[agg_fn[how](F.col(f"_s_{out}")).over(before).alias(f"_c_{out}") for out, (src, how) in specs.items()],
+        *[agg_fn[specs[of][1]](F.col(f"_s_{of}")).over(whole).alias(name) for name, of in totals.items()],
     )
     joined = null_safe_join(sliced, carried, keys + ["_slice"])
     within = (
@@ -80,9 +89,9 @@ def running_total(
     ``total_col``, the sum over the whole group."""
     w: Column = F.col(weight) if weight else F.lit(1).cast("long")
     with_w = df.withColumn("_w", w)
-    ran = running_aggregates(with_w, keys, order, {cum_col: ("_w", SUM)})
-    totals = with_w.groupBy(*keys).agg(F.sum("_w").alias(total_col))
-    return null_safe_join(ran, totals, keys).drop("_w")
+    return running_aggregates(
+        with_w, keys, order, {cum_col: ("_w", SUM)}, group_totals={total_col: cum_col}
+    ).drop("_w")
 
 
 def ordinal(df: DataFrame, keys: list[str], order: list[str], out: str = "position") -> DataFrame:

@@ -13,6 +13,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +55,23 @@ def freeze(df: DataFrame) -> DataFrame:
     The copy is reliable, so a lost executor does not force recomputation.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first so the rows are computed once, not once for the count that
+    # makes the checkpoint eager and again for writing it.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return frozen
+
+
+def run_concurrently(tasks, workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads.
+
+    Spark schedules jobs from different threads side by side, so many small
+    jobs (one per report table) keep the executors busy instead of queueing.
+    Results come back in task order; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
