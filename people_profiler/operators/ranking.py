@@ -95,9 +95,18 @@ def running_total(
 
 
 def ordinal(df: DataFrame, keys: list[str], order: list[str], out: str = "position") -> DataFrame:
-    """0-based rank of each row within its ``keys`` group by ``order``."""
-    return (
-        running_total(df, keys, order, cum_col="_cum", total_col="_group_rows")
-        .withColumn(out, (F.col("_cum") - 1).cast("long"))
-        .drop("_cum", "_group_rows")
+    """0-based rank of each row within its ``keys`` group by ``order``.
+
+    ``keys + order`` must identify a row. Only those columns go through the
+    range shuffle and the checkpoint; the ranks are joined back to the full
+    rows afterwards, so wide rows (long text) are shuffled once by their key
+    instead of being sorted and written to the checkpoint folder.
+    """
+    narrow = df.select(*keys, *order)
+    ranked = (
+        running_total(narrow, keys, order, cum_col="_cum", total_col="_group_rows")
+        .select(*keys, *order, (F.col("_cum") - 1).cast("long").alias(out))
     )
+    if set(df.columns) <= set(keys + order):
+        return ranked
+    return null_safe_join(df, ranked, keys + order)

@@ -156,3 +156,36 @@ def test_keys_inventory_types(spark):
     assert got[("x", "object")] == (1, False) and got[("y", "array")] == (1, False)
     assert got[("z", "null")] == (1, False) and got[("b", "boolean")] == (1, False)
     assert F is not None
+
+
+def test_form_entries_parse_back_to_the_form_values(spark, sf001):
+    import re
+
+    import pandas as pd
+
+    from people_profiler.jobs.datasets import append_form_entries
+
+    got = append_form_entries(spark, sf001).toPandas().set_index("entry_id")
+    src = pd.read_parquet(f"{sf001}/form_entries.parquet").set_index("entry_id")
+    assert len(got) == len(src)
+
+    def number(text, pattern, kind):
+        if text is None:
+            return 0
+        t = text.strip()
+        return kind(t) if re.fullmatch(pattern, t) else None
+
+    for entry_id, row in src.iterrows():
+        line = json.loads(got.loc[entry_id, "line"])
+        assert list(line) == PERSON_FIELDS
+        for f in PERSON_FIELDS:
+            if f == "age":
+                want = number(row[f], r"[+-]?[0-9]+", int)
+                if want is not None and abs(want) >= 2**63:
+                    want = None
+            elif f == "monthly_income":
+                want = number(row[f], r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", float)
+            else:
+                want = "" if row[f] is None else row[f]
+            assert line[f] == want, (entry_id, f, row[f], line[f])
+        assert got.loc[entry_id, "topic"] == f"{row['owner_id']}_" + row["folder_name"].replace(" ", "_").lower()
