@@ -36,13 +36,16 @@ def line_kind(value: Column | str) -> Column:
     not valid JSON (truncated objects, numbers with a leading zero, ...).
     """
     v = as_column(value)
-    shape = F.schema_of_variant(F.try_parse_json(v))
+    # The first non-blank character decides which parser checks the line, so
+    # the common object lines only pay for one streaming pass over their keys.
+    head = F.substring(F.regexp_replace(v, r"^\s+", ""), 1, 1)
+    scalar_ok = F.try_parse_json(v).isNotNull()
     return (
         F.when(v.isNull() | v.rlike(_WS_ONLY), F.lit(BLANK))
-        .when(shape.isNull(), F.lit(MALFORMED))
-        .when(shape.startswith("OBJECT"), F.lit(OBJECT))
-        .when(shape.startswith("ARRAY"), F.lit(ARRAY))
-        .otherwise(F.lit(NOT_OBJECT))
+        .when(head == "{", F.when(F.json_object_keys(v).isNotNull(), F.lit(OBJECT)).otherwise(F.lit(MALFORMED)))
+        .when(head == "[", F.when(F.json_array_length(v).isNotNull(), F.lit(ARRAY)).otherwise(F.lit(MALFORMED)))
+        .when(scalar_ok, F.lit(NOT_OBJECT))
+        .otherwise(F.lit(MALFORMED))
     )
 
 
@@ -55,10 +58,9 @@ def parse_fixed(value: Column | str, kind: Column | None = None) -> Column:
     """
     v = as_column(value)
     k = kind if kind is not None else line_kind(v)
-    parsed = F.from_json(v, FIXED_SCHEMA)
-    return F.struct(
-        *[F.when(k == OBJECT, parsed[f]).alias(f) for f in PERSON_FIELDS]
-    )
+    # One parse per object line; other lines give a NULL struct, whose fields
+    # read as NULL.
+    return F.when(k == OBJECT, F.from_json(v, FIXED_SCHEMA))
 
 
 def trim_ws(c: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Questions about the raw lines of datasets: schema drift and bad lines."""
+"""Questions about the raw lines of datasets: schema drift."""
 
 from __future__ import annotations
 
@@ -37,15 +37,3 @@ def extra_keys_inventory(replayed: DataFrame) -> DataFrame:
         .withColumn("is_person_field", F.col("key_name").isin(PERSON_FIELDS))
     )
 
-
-def hourly_arrivals(lines: DataFrame) -> DataFrame:
-    """Lines per dataset and UTC hour of arrival, with the number of bad lines.
-
-    ``lines`` has topic, received_at and line, one row per distinct line."""
-    return (
-        lines.groupBy("topic", F.window("received_at", "1 hour").start.alias("window_start"))
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.sum(F.when(line_kind("line") != OBJECT, 1).otherwise(0)).cast("long").alias("n_bad"),
-        )
-    )

@@ -16,20 +16,20 @@ from people_profiler.functions.bands import all_bands, band_index, band_label
 from people_profiler.operators.counts import count_by, crosstab
 from people_profiler.operators.density import kde_on_grid
 from people_profiler.operators.histograms import RANGE_OVER_20, SPREAD, round_width_histogram
-from people_profiler.operators.quantiles import MIDPOINT, box_outlier_points, box_stats, quantiles
+from people_profiler.operators.quantiles import MIDPOINT, BoxParts
 from people_profiler.runtime import maybe_broadcast, null_safe_join
 
 KEY = "dataset"
 
 
-def gender_vs_category_stacked(people: DataFrame, key: str = KEY) -> DataFrame:
+def gender_vs_category_stacked(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """Gender x category grid per dataset; pairs that never occur are NULL."""
-    return crosstab(people, [key], "gender", "category", fill_zero=False)
+    return crosstab(people, [key], "gender", "category", fill_zero=False, weight=weight)
 
 
-def occupation_count(people: DataFrame, key: str = KEY) -> DataFrame:
+def occupation_count(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """People per occupation, ranked by count then occupation."""
-    counts = count_by(people, [key, "occupation"], drop_null=["occupation"])
+    counts = count_by(people, [key, "occupation"], drop_null=["occupation"], weight=weight)
     order = Window.partitionBy(key).orderBy(F.desc("n"), F.asc("occupation"))
     return counts.select(
         key, "occupation", F.col("n").cast("long").alias("n"), F.row_number().over(order).alias("rank")
@@ -37,14 +37,14 @@ def occupation_count(people: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def with_age_band(people: DataFrame) -> DataFrame:
-    return people.withColumn("band_index", band_index("age")).withColumn(
-        "age_band", band_label("band_index")
-    )
+    """Add band_index (unless present, as in rolled-up counts) and its label."""
+    banded = people if "band_index" in people.columns else people.withColumn("band_index", band_index("age"))
+    return banded.withColumn("age_band", band_label("band_index"))
 
 
-def age_distribution_bar(people: DataFrame, key: str = KEY) -> DataFrame:
+def age_distribution_bar(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """People per twenty-year band, all five bands listed for every dataset."""
-    counts = count_by(with_age_band(people), [key, "band_index"], drop_null=["band_index"])
+    counts = count_by(with_age_band(people), [key, "band_index"], drop_null=["band_index"], weight=weight)
     bands = people.select(key).distinct().select(key, F.inline(all_bands()))
     return null_safe_join(bands, counts, [key, "band_index"], "left").select(
         key,
@@ -54,17 +54,17 @@ def age_distribution_bar(people: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def category_distribution_pie(people: DataFrame, key: str = KEY) -> DataFrame:
-    counts = count_by(people, [key, "category"], drop_null=["category"])
+def category_distribution_pie(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
+    counts = count_by(people, [key, "category"], drop_null=["category"], weight=weight)
     total = F.sum("n").over(Window.partitionBy(key))
     return counts.select(
         key, "category", F.col("n").cast("long").alias("n"), (F.lit(100.0) * F.col("n") / total).alias("pct")
     )
 
 
-def gender_by_occupation_stacked(people: DataFrame, key: str = KEY) -> DataFrame:
+def gender_by_occupation_stacked(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """Occupation x gender grid per dataset; pairs that never occur are 0."""
-    return crosstab(people, [key], "occupation", "gender", fill_zero=True)
+    return crosstab(people, [key], "occupation", "gender", fill_zero=True, weight=weight)
 
 
 def age_by_category_bar(people: DataFrame, key: str = KEY) -> DataFrame:
@@ -75,13 +75,15 @@ def age_by_category_bar(people: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def category_within_occupation(people: DataFrame, key: str = KEY) -> DataFrame:
-    return count_by(people, [key, "occupation", "category"], drop_null=["occupation", "category"])
+def category_within_occupation(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
+    return count_by(people, [key, "occupation", "category"], drop_null=["occupation", "category"], weight=weight)
 
 
-def occupation_within_age_group(people: DataFrame, key: str = KEY) -> DataFrame:
-    banded = people.withColumn("band_index", band_index("age"))
-    counts = count_by(banded, [key, "band_index", "occupation"], drop_null=["band_index", "occupation"])
+def occupation_within_age_group(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
+    banded = with_age_band(people)
+    counts = count_by(
+        banded, [key, "band_index", "occupation"], drop_null=["band_index", "occupation"], weight=weight
+    )
     return counts.select(
         key,
         F.col("band_index").cast("int").alias("band_index"),
@@ -91,30 +93,35 @@ def occupation_within_age_group(people: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def gender_within_category(people: DataFrame, key: str = KEY) -> DataFrame:
-    return count_by(people, [key, "category", "gender"], drop_null=["category", "gender"])
+def gender_within_category(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
+    return count_by(people, [key, "category", "gender"], drop_null=["category", "gender"], weight=weight)
 
 
-def occupation_within_category(people: DataFrame, key: str = KEY) -> DataFrame:
-    return count_by(people, [key, "category", "occupation"], drop_null=["category", "occupation"])
+def occupation_within_category(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
+    return count_by(people, [key, "category", "occupation"], drop_null=["category", "occupation"], weight=weight)
 
 
-def occupation_within_gender_category(people: DataFrame, key: str = KEY) -> DataFrame:
+def occupation_within_gender_category(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """Occupation x gender counts inside each category, zero-filled over the
     occupations and genders seen in that category."""
     return crosstab(
-        people.where(F.col("category").isNotNull()), [key, "category"], "occupation", "gender", fill_zero=True
+        people.where(F.col("category").isNotNull()),
+        [key, "category"],
+        "occupation",
+        "gender",
+        fill_zero=True,
+        weight=weight,
     )
 
 
-def state_counts(people: DataFrame, key: str = KEY) -> DataFrame:
+def state_counts(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """People per state value; NULL is a group of its own."""
-    return count_by(people, [key, "state"])
+    return count_by(people, [key, "state"], weight=weight)
 
 
-def state_counts_map(people: DataFrame, geo: DataFrame, key: str = KEY) -> DataFrame:
+def state_counts_map(people: DataFrame, geo: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """State counts with map positions by exact name; unknown states at (0, 0)."""
-    return place_on_map(state_counts(people, key), geo, key)
+    return place_on_map(state_counts(people, key, weight), geo, key)
 
 
 def place_on_map(counts: DataFrame, geo: DataFrame, key: str = KEY) -> DataFrame:
@@ -154,20 +161,40 @@ def age_distribution_by_gender_stacked(people: DataFrame, key: str = KEY) -> Dat
     return round_width_histogram(rows, [key], "age", RANGE_OVER_20, extra_keys=["gender"])
 
 
-def age_distribution_vs_occupation_boxplot(people: DataFrame, key: str = KEY) -> DataFrame:
-    return box_stats(people.where(F.col("occupation").isNotNull()), [key, "occupation"], "age", MIDPOINT)
+def age_box_parts(people: DataFrame, key: str = KEY) -> BoxParts:
+    """The ranking behind the age-by-occupation box plot."""
+    return BoxParts(people.where(F.col("occupation").isNotNull()), [key, "occupation"], "age", MIDPOINT)
 
 
-def monthly_income_distribution_by_category_boxplot(people: DataFrame, key: str = KEY) -> DataFrame:
-    return box_stats(
-        people.where(F.col("category").isNotNull()), [key, "category"], "monthly_income", MIDPOINT
-    )
+def income_category_box_parts(people: DataFrame, key: str = KEY) -> BoxParts:
+    """The ranking behind the income-by-category box plot."""
+    return BoxParts(people.where(F.col("category").isNotNull()), [key, "category"], "monthly_income", MIDPOINT)
+
+
+def income_gender_box_parts(people: DataFrame, key: str = KEY) -> BoxParts:
+    """The ranking behind the income violin and its inner box."""
+    rows = people.where(F.col("gender").isNotNull() & F.col("monthly_income").isNotNull())
+    return BoxParts(rows, [key, "gender"], "monthly_income", MIDPOINT)
+
 
+def age_distribution_vs_occupation_boxplot(
+    people: DataFrame, key: str = KEY, parts: BoxParts | None = None
+) -> DataFrame:
+    return (parts or age_box_parts(people, key)).stats()
 
-def monthly_income_vs_gender_violin_box(people: DataFrame, key: str = KEY) -> DataFrame:
+
+def monthly_income_distribution_by_category_boxplot(
+    people: DataFrame, key: str = KEY, parts: BoxParts | None = None
+) -> DataFrame:
+    return (parts or income_category_box_parts(people, key)).stats()
+
+
+def monthly_income_vs_gender_violin_box(
+    people: DataFrame, key: str = KEY, parts: BoxParts | None = None
+) -> DataFrame:
     """The violin's inner box and mean line per gender."""
     rows = people.where(F.col("gender").isNotNull() & F.col("monthly_income").isNotNull())
-    box = box_stats(rows, [key, "gender"], "monthly_income", MIDPOINT)
+    box = (parts or income_gender_box_parts(people, key)).stats()
     means = rows.groupBy(key, "gender").agg(F.avg("monthly_income").alias("mean"))
     joined = null_safe_join(box, means, [key, "gender"])
     return joined.select(
@@ -175,11 +202,13 @@ def monthly_income_vs_gender_violin_box(people: DataFrame, key: str = KEY) -> Da
     )
 
 
-def monthly_income_vs_gender_violin(people: DataFrame, key: str = KEY, points: int = 100) -> DataFrame:
+def monthly_income_vs_gender_violin(
+    people: DataFrame, key: str = KEY, points: int = 100, parts: BoxParts | None = None
+) -> DataFrame:
     """Income density per gender on a 100-point grid (Silverman bandwidth)."""
     rows = people.where(F.col("gender").isNotNull() & F.col("monthly_income").isNotNull())
     keys = [key, "gender"]
-    q = quantiles(rows, keys, "monthly_income", {"q1": 0.25, "q3": 0.75}, MIDPOINT)
+    q = (parts or income_gender_box_parts(people, key)).quartiles.select(*keys, "n", "min", "max", "q1", "q3")
     sd = rows.groupBy(*keys).agg(F.stddev_samp("monthly_income").alias("sd"))
     stats = null_safe_join(q, sd, keys)
     iqr = F.col("q3") - F.col("q1")
@@ -194,15 +223,17 @@ def monthly_income_vs_gender_violin(people: DataFrame, key: str = KEY, points: i
     return kde_on_grid(rows, keys, "monthly_income", params, points)
 
 
-def box_outliers(people: DataFrame, key: str = KEY) -> DataFrame:
+def box_outliers(
+    people: DataFrame, key: str = KEY, age_parts: BoxParts | None = None, income_parts: BoxParts | None = None
+) -> DataFrame:
     """Points beyond the whiskers of the age-by-occupation and the
     income-by-category box plots."""
-    age = box_outlier_points(
-        people.where(F.col("occupation").isNotNull()), [key, "occupation"], "age", MIDPOINT
-    ).select(key, F.lit("age_by_occupation").alias("source"), F.col("occupation").alias("group_value"), "value", "n")
-    income = box_outlier_points(
-        people.where(F.col("category").isNotNull()), [key, "category"], "monthly_income", MIDPOINT
-    ).select(key, F.lit("income_by_category").alias("source"), F.col("category").alias("group_value"), "value", "n")
+    age = (age_parts or age_box_parts(people, key)).outliers().select(
+        key, F.lit("age_by_occupation").alias("source"), F.col("occupation").alias("group_value"), "value", "n"
+    )
+    income = (income_parts or income_category_box_parts(people, key)).outliers().select(
+        key, F.lit("income_by_category").alias("source"), F.col("category").alias("group_value"), "value", "n"
+    )
     return age.unionByName(income)
 
 
@@ -234,10 +265,50 @@ REPORT_TABLES = [
 ]
 
 
-def report_table(name: str, people: DataFrame, geo: DataFrame, key: str = KEY) -> DataFrame:
-    """One report table by name."""
+# Count tables that roll up from counts per (dataset, gender, category,
+# occupation, state, band_index); each accepts a ``weight`` column.
+COUNT_TABLES = [
+    "gender_vs_category_stacked",
+    "occupation_count",
+    "age_distribution_bar",
+    "category_distribution_pie",
+    "gender_by_occupation_stacked",
+    "category_within_occupation",
+    "occupation_within_age_group",
+    "gender_within_category",
+    "occupation_within_category",
+    "occupation_within_gender_category",
+    "state_counts",
+    "state_counts_map",
+]
+
+
+def report_table(
+    name: str, people: DataFrame, geo: DataFrame, key: str = KEY, weight: str | None = None
+) -> DataFrame:
+    """One report table by name; ``weight`` only for the count tables."""
     if name not in REPORT_TABLES:
         raise KeyError(f"unknown report table {name!r}")
     fn = globals()[name]
-    return fn(people, geo, key) if name == "state_counts_map" else fn(people, key)
-
+    extra = {"weight": weight} if weight else {}
+    if weight and name not in COUNT_TABLES:
+        raise ValueError(f"{name} does not roll up from counts")
+    return fn(people, geo, key, **extra) if name == "state_counts_map" else fn(people, key, **extra)
+
+
+
+def distribution_tables(people: DataFrame, key: str = KEY) -> dict[str, DataFrame]:
+    """The five tables built on rankings, sharing one ranking per (group,
+    value) pair instead of ranking again for each table."""
+    age = age_box_parts(people, key)
+    income_cat = income_category_box_parts(people, key)
+    income_gen = income_gender_box_parts(people, key)
+    return {
+        "age_distribution_vs_occupation_boxplot": age_distribution_vs_occupation_boxplot(people, key, age),
+        "monthly_income_distribution_by_category_boxplot": monthly_income_distribution_by_category_boxplot(
+            people, key, income_cat
+        ),
+        "monthly_income_vs_gender_violin_box": monthly_income_vs_gender_violin_box(people, key, income_gen),
+        "monthly_income_vs_gender_violin": monthly_income_vs_gender_violin(people, key, parts=income_gen),
+        "box_outliers": box_outliers(people, key, age, income_cat),
+    }

@@ -122,14 +122,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` (empty if it does not exist)."""
-    fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
-
-
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a path this library wrote earlier in the same run."""
     fs, jpath = hadoop_fs(spark, path)
@@ -137,10 +129,15 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file (markers, schemas, headers) from the driver."""
     fs, jpath = hadoop_fs(spark, path)
     out = fs.create(jpath, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))

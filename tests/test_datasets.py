@@ -6,8 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
-
 from people_profiler.functions.lines import line_kind
 from people_profiler.schema import PERSON_FIELDS
 from people_profiler.sources import csv_export, forms, scans, topics
@@ -155,7 +153,6 @@ def test_keys_inventory_types(spark):
     assert got[("age", "number")] == (1, True) and got[("age", "string")] == (1, True)
     assert got[("x", "object")] == (1, False) and got[("y", "array")] == (1, False)
     assert got[("z", "null")] == (1, False) and got[("b", "boolean")] == (1, False)
-    assert F is not None
 
 
 def test_form_entries_parse_back_to_the_form_values(spark, sf001):
@@ -189,3 +186,13 @@ def test_form_entries_parse_back_to_the_form_values(spark, sf001):
                 want = "" if row[f] is None else row[f]
             assert line[f] == want, (entry_id, f, row[f], line[f])
         assert got.loc[entry_id, "topic"] == f"{row['owner_id']}_" + row["folder_name"].replace(" ", "_").lower()
+
+
+def test_message_frame_with_binary_value(spark):
+    msgs = spark.createDataFrame(
+        [(None, bytearray(b'{"age":30,"state":"Goa"}'), 0), (None, bytearray(b"{bad"), 1)],
+        "key binary, value binary, offset long",
+    )
+    rows = scans.scan_message_frame(msgs, keep=["offset"]).orderBy("offset").collect()
+    assert (rows[0]["age"], rows[0]["state"]) == ("30", "Goa")
+    assert all(rows[1][f] is None for f in PERSON_FIELDS)
