@@ -9,7 +9,7 @@ is an ordinary value, and values compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from people_profiler.functions.bands import all_bands, band_index, band_label
@@ -17,6 +17,7 @@ from people_profiler.operators.counts import count_by, crosstab
 from people_profiler.operators.density import kde_on_grid
 from people_profiler.operators.histograms import RANGE_OVER_20, SPREAD, round_width_histogram
 from people_profiler.operators.quantiles import MIDPOINT, BoxParts
+from people_profiler.operators.ranking import ordinal
 from people_profiler.runtime import maybe_broadcast, null_safe_join
 
 KEY = "dataset"
@@ -30,9 +31,11 @@ def gender_vs_category_stacked(people: DataFrame, key: str = KEY, weight: str |
 def occupation_count(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """People per occupation, ranked by count then occupation."""
     counts = count_by(people, [key, "occupation"], drop_null=["occupation"], weight=weight)
-    order = Window.partitionBy(key).orderBy(F.desc("n"), F.asc("occupation"))
-    return counts.select(
-        key, "occupation", F.col("n").cast("long").alias("n"), F.row_number().over(order).alias("rank")
+    # Occupations are free text, so a dataset may have very many; rank them
+    # with the distributed ordinal instead of a window over the whole dataset.
+    ranked = ordinal(counts.withColumn("_neg_n", -F.col("n")), [key], ["_neg_n", "occupation"], out="_pos")
+    return ranked.select(
+        key, "occupation", F.col("n").cast("long").alias("n"), (F.col("_pos") + 1).cast("int").alias("rank")
     )
 
 
@@ -56,9 +59,9 @@ def age_distribution_bar(people: DataFrame, key: str = KEY, weight: str | None =
 
 def category_distribution_pie(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     counts = count_by(people, [key, "category"], drop_null=["category"], weight=weight)
-    total = F.sum("n").over(Window.partitionBy(key))
-    return counts.select(
-        key, "category", F.col("n").cast("long").alias("n"), (F.lit(100.0) * F.col("n") / total).alias("pct")
+    totals = counts.groupBy(key).agg(F.sum("n").alias("_total"))
+    return null_safe_join(counts, totals, [key]).select(
+        key, "category", F.col("n").cast("long").alias("n"), (F.lit(100.0) * F.col("n") / F.col("_total")).alias("pct")
     )
 
 
