@@ -105,7 +105,7 @@ def export_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one gzip CSV folder per dataset and read the files back."""
     out = fresh_dir(spark, "export")
     rows = fixed(spark, tables_dir).drop("position")
-    csv_export.write_csv(rows, out, partition_by=["topic"])
+    csv_export.write_csv(rows.hint("rebalance", "topic"), out, partition_by=["topic"])
     schema = T.StructType(
         [T.StructField(f, T.StringType()) for f in PERSON_FIELDS] + [T.StructField("topic", T.StringType())]
     )

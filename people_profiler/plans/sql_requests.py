@@ -30,6 +30,11 @@ from people_profiler.sources import csv_export, scans
 
 PREVIEW_ROWS = 200
 
+# Messages shown instead of running a request.
+REJECT_NOT_SELECT = "only queries that start with SELECT can be run"
+REJECT_NO_DATA = "the query must read the dataset as the table named data"
+NO_DATASET = "the dataset does not exist or has no lines"
+
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -123,7 +128,13 @@ def run_requests(
         .when(~F.col("dataset_exists"), F.lit("no_dataset"))
         .otherwise(F.col("status"))
     )
-    return joined.select("request_id", "topic", status.alias("status"), "n_rows", "columns", "error")
+    message = (
+        F.when(~F.col("starts_select"), F.lit(REJECT_NOT_SELECT))
+        .when(~F.col("names_data"), F.lit(REJECT_NO_DATA))
+        .when(~F.col("dataset_exists"), F.lit(NO_DATASET))
+        .otherwise(F.col("error"))
+    )
+    return joined.select("request_id", "topic", status.alias("status"), "n_rows", "columns", message.alias("error"))
 
 
 def preview_requests(

@@ -10,6 +10,7 @@ the machine's temporary directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -117,6 +118,18 @@ def hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when any of ``paths`` gains, loses or
+    rewrites files (total size, file count and modification time)."""
+    parts = []
+    for path in paths:
+        fs, jpath = hadoop_fs(spark, path)
+        status = fs.getFileStatus(jpath)
+        summary = fs.getContentSummary(jpath)
+        parts.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
@@ -139,5 +152,15 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file (a marker or schema) from the driver."""
+    fs, jpath = hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
