@@ -24,3 +24,17 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = report_jobs.gender_within_category(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<dataset:string,gender:string,category:string>" in plan
     assert os.path.isdir(sf001)
+
+
+def test_no_cross_joins_or_python_in_any_report_compare_or_quality_job(spark, sf001):
+    from people_profiler.jobs import compare as compare_jobs
+    from people_profiler.jobs import quality as quality_jobs
+
+    banned = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
+    for module in (report_jobs, compare_jobs, quality_jobs):
+        for name, fn in vars(module).items():
+            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
+                if name in ("people", "geo"):
+                    continue
+                plan = _plan(fn(spark, sf001))
+                assert not [b for b in banned if b in plan], name
