@@ -178,13 +178,12 @@ def ingest_uploads(
 def write_lines(stored: DataFrame, store: str) -> None:
     """Append lines to their dataset folders, never rewriting existing files.
 
-    Rows are range-partitioned on (topic, arrival order) first, so each task
-    writes a contiguous run of few datasets and the file count stays close
-    to the task count even with many datasets.
+    Rows are rebalanced by dataset first, so each folder gets few files; with
+    adaptive execution a dataset holding a large share of the lines is split
+    over several tasks instead of one.
     """
-    n = stored.sparkSession.conf.get("spark.sql.shuffle.partitions")
     (
-        stored.repartitionByRange(int(n), "topic", "uploaded_at", "upload_id", "entry_id", "line_no")
+        stored.hint("rebalance", "topic")
         .select(*STORED_LINE_SCHEMA.names)
         .write.mode("append")
         .partitionBy("topic")
