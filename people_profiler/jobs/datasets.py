@@ -98,7 +98,9 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scans.preview_all(fixed(spark, tables_dir))
+    """The first 200 stored rows of every dataset, ranking only the lines of
+    uploads that can reach the first 200 positions."""
+    return scans.preview_from_stored(stored_lines(spark, tables_dir))
 
 
 def export_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
