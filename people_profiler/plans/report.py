@@ -18,7 +18,7 @@ from people_profiler.operators.density import kde_on_grid
 from people_profiler.operators.histograms import RANGE_OVER_20, SPREAD, round_width_histogram
 from people_profiler.operators.quantiles import MIDPOINT, BoxParts
 from people_profiler.operators.ranking import ordinal
-from people_profiler.runtime import maybe_broadcast, null_safe_join
+from people_profiler.runtime import maybe_broadcast, null_safe_join, run_concurrently
 
 KEY = "dataset"
 
@@ -303,9 +303,15 @@ def report_table(
 def distribution_tables(people: DataFrame, key: str = KEY) -> dict[str, DataFrame]:
     """The five tables built on rankings, sharing one ranking per (group,
     value) pair instead of ranking again for each table."""
-    age = age_box_parts(people, key)
-    income_cat = income_category_box_parts(people, key)
-    income_gen = income_gender_box_parts(people, key)
+    # Each ranking is materialised when built; the three are independent.
+    age, income_cat, income_gen = run_concurrently(
+        [
+            lambda: age_box_parts(people, key),
+            lambda: income_category_box_parts(people, key),
+            lambda: income_gender_box_parts(people, key),
+        ],
+        workers=3,
+    )
     return {
         "age_distribution_vs_occupation_boxplot": age_distribution_vs_occupation_boxplot(people, key, age),
         "monthly_income_distribution_by_category_boxplot": monthly_income_distribution_by_category_boxplot(
