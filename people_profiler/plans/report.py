@@ -22,6 +22,9 @@ from people_profiler.runtime import maybe_broadcast, null_safe_join, run_concurr
 
 KEY = "dataset"
 
+# The person columns the report reads; everything else can be pruned early.
+REPORT_COLUMNS = ["gender", "age", "occupation", "monthly_income", "category", "state"]
+
 
 def gender_vs_category_stacked(people: DataFrame, key: str = KEY, weight: str | None = None) -> DataFrame:
     """Gender x category grid per dataset; pairs that never occur are NULL."""
