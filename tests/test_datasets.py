@@ -212,3 +212,12 @@ def test_inferred_schema_reading(spark, scratch):
     assert len(rows) == 5
     assert sum(r["_corrupt_record"] is not None for r in rows) == 1
     assert sorted(r["age"] for r in rows if r["age"] is not None) == ["1", "2", "30", "31"]
+
+
+def test_single_dataset_export_refuses_an_empty_dataset(spark, scratch):
+    cols = "topic string, position long, " + ", ".join(f"{f} string" for f in PERSON_FIELDS)
+    fixed = spark.createDataFrame([("t", 0, *["x"] * 16)], cols)
+    csv_export.export_dataset(fixed, "t", f"{scratch}/t")
+    assert csv_export.count_csv_records(spark, f"{scratch}/t") == 1
+    with pytest.raises(csv_export.EmptyResultError):
+        csv_export.export_dataset(fixed, "missing", f"{scratch}/missing")
