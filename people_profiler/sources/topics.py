@@ -128,7 +128,9 @@ def accepted_lines(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
 
 
 def _attach_lines(lines: DataFrame, decided: DataFrame) -> DataFrame:
-    side = maybe_broadcast(freeze(decided))
+    # One row per upload: broadcast when its size is proven small, else the
+    # join shuffles and adaptive execution splits a bulk upload's lines.
+    side = maybe_broadcast(decided)
     return lines.join(side, "upload_id").select(
         "topic",
         "upload_id",
