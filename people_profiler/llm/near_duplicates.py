@@ -6,7 +6,7 @@ borrows from the first filled one in a fixed random order of its own (optimal
 densification). Bands of bins put likely pairs into the same bucket. A bucket
 of n documents gives a star of n - 1 candidate pairs, not all pairs. Documents
 that a star leaves apart from the rest of their bucket are compared with all of
-it in further rounds, a bounded number at a time, until nothing is untested.
+it, in blocks that give back links and not pairs.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from people_profiler.runtime import maybe_broadcast
 # 0.999995, and pairs above it with a higher one.
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
-# Documents of a bucket that are compared with all others in one round.
-APART = 32
+# Buckets with more documents outside their largest component are divided.
+WIDE = 32
+# Shingle sets that meet in one comparison, from either side.
+BLOCK = 64
 NO_ID = 2**63 - 1
 REMEMBERED_WORDS = 500_000
 
@@ -157,13 +159,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "shingle-classes",
     )
     entries = classes.select("member", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(
-        F.min(F.struct("member", "n_shingles")).alias("hub"), F.max("member").alias("last")
-    ).where("hub.member != last")
-    buckets = stored(
-        entries.join(shared.select("bucket", F.col("hub.member").alias("hub"), F.col("hub.n_shingles").alias("hub_size")), "bucket"),
-        "buckets",
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.min(F.struct("member", "n_shingles")).alias("hub"), F.max("member").alias("last"), F.count("*").alias("n"))
+        .where("hub.member != last")
+        .select("bucket", F.col("hub.member").alias("hub"), F.col("hub.n_shingles").alias("hub_size"), "n")
     )
+    buckets = stored(entries.join(shared, "bucket"), "buckets")
     wanted = stored(buckets.select(F.col("member").alias("id")).distinct(), "bucket-members")
     sets = stored(
         _shingle_sets(
@@ -181,18 +183,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .distinct(),
         "stars",
     )
-    links, tested = stored(_confirmed(stars, sets, percent), "links"), stars
-    members, labels = buckets.select("bucket", "member", "n_shingles"), connected_components(links)
-    while True:
-        pairs, members = _pairs_apart(members, labels, percent)
-        if members.isEmpty():
-            break
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = stored(_confirmed(pairs, sets, percent), "links")
-        tested = tested.unionAll(pairs)
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            labels = connected_components(links)
+    labels = stored(connected_components(stored(_confirmed(stars, sets, percent), "links")), "labels")
+    # The star of a bucket of two has tested its only pair.
+    split = stored(_split_buckets(buckets.where("n > 2"), labels), "split-buckets")
+    rare = _split_buckets(_by_rare_shingles(split.where(F.col("outside") > WIDE), sets, percent), labels)
+    found = stored(
+        _links_apart(split.where(F.col("outside") <= WIDE), sets, percent).unionAll(_links_apart(rare, sets, percent)),
+        "links",
+    )
+    if not found.isEmpty():
+        labels = stored(_joined(labels, found), "labels")
     of_class = classes.join(labels.withColumnRenamed("node", "member"), "member", "left").select(
         "h1", "h2", "n_shingles", F.coalesce("component", "member").alias("component")
     )
@@ -205,36 +205,91 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
-def _pairs_apart(members: DataFrame, labels: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Untested pairs of buckets that hold several components, and what is
-    left of these buckets afterwards.
+def _labelled(rows: DataFrame, labels: DataFrame, name: str, label: str) -> DataFrame:
+    """Add the component of the documents in column ``name``; a document
+    without links is its own."""
+    own = labels.select(F.col("node").alias(name), F.col("component").alias(label))
+    return rows.join(own, name, "left").withColumn(label, F.coalesce(label, name))
 
-    The largest component of a bucket is its core. Up to about APART of the
-    members outside it are paired with every member of other components, and
-    are then done with in this bucket.
-    """
-    placed = members.join(labels.withColumnRenamed("node", "member"), "member", "left").select(
-        "bucket", "member", "n_shingles", F.coalesce("component", "member").alias("component")
-    )
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after adding links between components."""
+    ends = _labelled(_labelled(links, labels, "a", "of_a"), labels, "b", "of_b")
+    merged = connected_components(ends.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct())
+    alone = merged.select("node", F.col("node").alias("component")).join(labels, "node", "left_anti")
+    return _labelled(labels.unionAll(alone), merged, "component", "now").select("node", F.col("now").alias("component"))
+
+
+def _split_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components. The largest one is
+    the bucket's core; ``outside`` counts the members not in it."""
+    placed = _labelled(members.select("bucket", "member", "n_shingles"), labels, "member", "component")
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    open_buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("core"), F.sum("n").alias("all"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    turn = F.pmod(F.xxhash64("bucket", "member"), F.ceil((F.col("all") - F.col("core.n")) / APART))
-    placed = stored(
-        placed.join(open_buckets, "bucket").select(
-            "bucket", "member", "n_shingles", "component",
-            ((F.col("component") != F.col("core.component")) & (turn == 0)).alias("apart"),
-        ),
-        "open-buckets",
-    )
-    hubs = placed.where("apart").select(
-        "bucket", F.col("member").alias("hub"), F.col("n_shingles").alias("hub_size"), F.col("component").alias("hub_in")
+    split = (
+        parts.groupBy("bucket")
+        .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"), F.count("*").alias("parts"))
+        .where("parts > 1")
+        .select("bucket", F.col("largest.component").alias("core"), "size", (F.col("size") - F.col("largest.n")).alias("outside"))
+    )
+    return placed.join(split, "bucket")
+
+
+def _links_apart(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between components that meet in a bucket, found by
+    comparing all members outside its core with the whole bucket.
+
+    Both sides are packed into blocks of about BLOCK sets, and a pair of blocks
+    gives back one link for each two components it joins.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links: dict[tuple[int, int], tuple[int, int]] = {}
+            for i in range(batch.num_rows):
+                sides = [batch.column(c)[i].values for c in (0, 1)]
+                ids, parts = ([x.field(f).to_numpy() for x in sides] for f in ("member", "component"))
+                sizes = [x.field("shingles").value_lengths().to_numpy() for x in sides]
+                _, where = np.unique(np.concatenate([x.field("shingles").flatten().to_numpy() for x in sides]), return_inverse=True)
+                holds = np.zeros((len(ids[0]) + len(ids[1]), where.max(initial=0) + 1), np.float32)
+                holds[np.repeat(np.arange(len(holds)), np.concatenate(sizes)), where] = 1
+                common = holds[: len(ids[0])] @ holds[len(ids[0]) :].T
+                union = sizes[0][:, None] + sizes[1][None, :] - common
+                for a, b in np.argwhere((common * 100 >= union * percent) & (parts[0][:, None] != parts[1][None, :])):
+                    links[int(parts[0][a]), int(parts[1][b])] = int(ids[0][a]), int(ids[1][b])
+            ends = np.array(list(links.values()), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    def packed(rows: DataFrame, count: str, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("member"), F.ceil(F.col(count) / BLOCK))
+        return rows.groupBy("bucket", part.alias(f"{name}_part")).agg(
+            F.collect_list(F.struct("member", "component", "shingles")).alias(name)
+        )
+
+    rows = split.join(sets.withColumnRenamed("id", "member"), "member")
+    outside = packed(rows.where("component != core"), "outside", "outsiders")
+    met = outside.join(packed(rows, "size", "others"), "bucket").select("outsiders", "others")
+    return met.mapInArrow(compare, "a long, b long")
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """New buckets for documents that met in buckets with many unlike ones, as
+    happens over a passage they share, without losing a similar pair.
+
+    Ordered from rare to frequent among these documents, two similar sets have
+    one of their first ``n - ceil(n * percent / 100) + 1`` shingles in common.
+    So each document joins one bucket per such shingle.
+    """
+    shingles = members.select("member", "n_shingles").distinct().join(
+        sets.select(F.col("id").alias("member"), F.explode("shingles").alias("shingle")), "member"
     )
-    pairs = (
-        placed.join(hubs, "bucket")
-        .where((F.col("component") != F.col("hub_in")) & _near_in_size("n_shingles", "hub_size", percent))
-        .select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b"))
-        .distinct()
+    frequency = shingles.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    ordered = F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(1)).alias("often"), "shingle")))
+    return (
+        shingles.join(frequency, "shingle", "left")
+        .groupBy("member", "n_shingles")
+        .agg(ordered.alias("ordered"))
+        .select("member", "n_shingles", F.explode(F.slice("ordered", F.lit(1), first.cast("int"))).alias("x"))
+        .where("x.often > 1")
+        .select(F.col("x.shingle").alias("bucket"), "member", "n_shingles")
     )
-    return pairs, placed.where("not apart").select("bucket", "member", "n_shingles")
