@@ -115,10 +115,10 @@ def parse_records(data: bytes) -> Iterator[dict]:
         at = end + 4 + len(block) + 4
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per record of the WARC files below ``path``, with the columns
     of ``RECORD``. Size and digest are measured on the payload; a revisit has
-    neither, nor a payload."""
+    neither, nor a payload. Without ``payloads`` that column stays null."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [("record_id", pa.string()), ("page_id", pa.int64()), ("record_type", pa.string()), ("original", pa.string()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
@@ -131,6 +131,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                     else:
                         row["payload_bytes"] = len(row["payload"])
                         row["payload_digest"] = base64.b32encode(hashlib.sha1(row["payload"]).digest()).decode()
+                    if not payloads:
+                        row["payload"] = None
                     rows.append(row)
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
@@ -141,16 +143,22 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit what its original response has: size and digest of
     the full payload, and ``refers_to``, the original's page_id."""
-    originals = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("original")).agg(
-        F.min("page_id").alias("refers_to"),
+    headers = stored(records.drop("payload"), "archive-headers")
+    originals = headers.where("record_type = 'response'").groupBy(F.col("record_id").alias("original")).agg(
+        F.min("page_id").alias("first_page"),
         F.min("payload_bytes").alias("original_bytes"),
         F.min("payload_digest").alias("original_digest"),
     )
-    return records.join(originals, "original", "left").select(
-        "page_id",
-        F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "original_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
-        "url",
+    # A response is its own original, so that no join key is null.
+    return (
+        headers.withColumn("original", F.coalesce("original", "record_id"))
+        .join(originals, "original", "left")
+        .select(
+            "page_id",
+            F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
+            F.coalesce("payload_digest", "original_digest").alias("payload_digest"),
+            "record_type",
+            F.when(F.col("record_type") == "revisit", F.col("first_page")).alias("refers_to"),
+            "url",
+        )
     )

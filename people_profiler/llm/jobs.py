@@ -46,7 +46,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to a web archive, read it back and resolve revisits."""
     path = fresh_dir(spark, "archive")
     archives.write_archive(read_table(spark, tables_dir, "pages"), path)
-    return archives.resolve_revisits(archives.read_archive(spark, path))
+    return archives.resolve_revisits(archives.read_archive(spark, path, payloads=False))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
