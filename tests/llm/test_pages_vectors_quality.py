@@ -60,11 +60,12 @@ def test_largest_products_equal_brute_force(spark, spread):
     rows += [(7, rows[7][1]), (1000, rows[0][1]), (401, None), (402, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (450, [float("nan")] * 6), (None, rows[0][1]), (500, [1.0, 2.0]), (550, [])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     usable = [(i, [int(np.floor(256 * x)) for x in v]) for i, v in rows if i is not None and v and all(x is not None and np.isfinite(x) for x in v)]
+    held = lambda score: max(-(2**63), min(2**63 - 1, score))
     expected = set()
     for at, (query, q) in enumerate(usable):
         if query % 50 == 0:
-            scores = sorted((-sum(a * b for a, b in zip(q, v, strict=True)), i) for j, (i, v) in enumerate(usable) if j != at and len(v) == len(q))
-            expected |= {(query, rank + 1, i, max(-(2**63), min(2**63 - 1, -s))) for rank, (s, i) in enumerate(scores[:5])}
+            scores = sorted((-held(sum(a * b for a, b in zip(q, v, strict=True))), i) for j, (i, v) in enumerate(usable) if j != at and len(v) == len(q))
+            expected |= {(query, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:5])}
     assert {tuple(r) for r in vectors.largest_products(df).collect()} == expected
     assert vectors.largest_products(df.where("false")).count() == 0
 
