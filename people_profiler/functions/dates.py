@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def _valid_date(y: Column, m: Column, d: Column) -> Column:

@@ -76,4 +76,6 @@ def approx_income_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_people(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.sample_people(_people(spark, tables_dir), SAMPLE_FRACTION, SAMPLE_SEED)
+    people = _people(spark, tables_dir)
+    row = F.struct("_metadata.file_name", "_metadata.row_index")
+    return quality.sample_people(people, SAMPLE_FRACTION, SAMPLE_SEED, row)

@@ -96,10 +96,12 @@ def auto_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    idx = F.least(
-        F.floor((F.col(value).cast("double") - F.col("origin")) / F.col("w")).cast("int"),
-        F.col("k") - 1,
-    )
+    number = F.col(value).cast("double")
+    near = F.floor((number - F.col("origin")) / F.col("w")).cast("int")
+    # Rounding in the division can miss by one; the edges given out decide.
+    edge = lambda i: F.col("origin") + i * F.col("w")
+    placed = near + F.when(number >= edge(near + 1), 1).when(number < edge(near), -1).otherwise(0)
+    idx = F.least(placed, F.col("k") - 1)
     per_bin = (
         null_safe_join(counted, bins.select(*keys, "origin", "w", "k"), keys)
         .withColumn("bin_index", idx)

@@ -118,7 +118,7 @@ def run_requests(
             n = result.count()
             outcomes.append((topic, sql_text, "ok", n, ",".join(result.columns), None))
         except Exception as exc:  # an invalid user query is a result, not a crash
-            outcomes.append((topic, sql_text, "error", None, None, str(exc).splitlines()[0][:500]))
+            outcomes.append((topic, sql_text, "error", None, None, str(exc)))
     found = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
     joined = validated.join(requests.select("request_id", "sql_text"), "request_id").join(
         found, ["topic", "sql_text"], "left"
