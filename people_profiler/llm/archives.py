@@ -121,7 +121,7 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     neither, nor a payload. Without ``payloads`` that column stays null."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [("record_id", pa.string()), ("page_id", pa.int64()), ("record_type", pa.string()), ("original", pa.string()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
+        kinds = [("record_id", pa.string()), ("page_id", pa.int64()), ("record_type", pa.string()), ("original", pa.string()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
         for batch in batches:
             for content in batch.column(0):
                 rows = []

@@ -52,7 +52,7 @@ NOISE_WORDS = frozenset(
     "recommended recommendations share sharing social widget toolbar notice notices alert notification disclaimer".split()
 )
 # Which open element a new one ends.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table div article section main body html td th aside nav footer header form blockquote".split())
 
 # A branch text goes if its importance is below this, on hosts with enough pages.

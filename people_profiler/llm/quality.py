@@ -23,7 +23,7 @@ STATISTICS = (
     "log_words", "word_length", "upper", "digits", "punctuation", "symbols", "white_space", "non_ascii",
     "distinct_words", "top_word", "repeated_next", "distinct_pairs", "upper_words", "marked_words",
     "lone_marks", "distinct_lines", "line_length", "byte_entropy",
-)
+)
 
 
 def _kind(characters: str) -> np.ndarray:

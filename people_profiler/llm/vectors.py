@@ -185,7 +185,7 @@ def largest_products(vectors: DataFrame, k: int = 5, every: int = 50, scale: flo
     whole = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("values")).where(
         F.col("vec_id").isNotNull() & (F.size("values") > 0) & F.forall("values", usable)
     )
-    # rint(x - 0.5) style tricks lose exactness; x - pmod(x, 1) is the floor as a double.
+    # The floor as a double, exact at any size.
     floors = F.transform("values", lambda x: x - F.pmod(x, F.lit(1.0)))
     blocks = stored(blocks_by_length(whole.select("vec_id", floors.alias("values"))), "vector-blocks")
     queries = stored(query_blocks(blocks, every), "query-blocks").select(

@@ -13,7 +13,7 @@ from people_profiler.llm import archives, page_text, quality, vectors
 
 
 def test_archive_round_trip(spark, scratch):
-    rows = [(5, "http://a/5", "<p>é</p>"), (2, "http://a/2\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""), (9, "u", "WARC/1.1\r\n\r\nx\r\n\r\n"), (None, "u", "<p>é</p>")]
+    rows = [(5, "http://a/5", "<p>é</p>"), (2, "http://a/2\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""), (9, "u", "WARC/1.1\r\n\r\nx\r\n\r\n"), (None, "u", "<p>é</p>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     archives.write_archive(pages, f"{scratch}/warc")
     records = archives.read_archive(spark, f"{scratch}/warc")
@@ -45,7 +45,7 @@ def test_main_text_of_a_marked_up_page():
 
 def test_site_style_tree_finds_unmarked_boilerplate(spark):
     page = lambda i: f"<div><div>Home News Sport</div><div><p>Story {i} begins.</p><p>It ends after {i} lines.</p></div><div>All rights kept</div></div>"
-    rows = [(i, f"https://site.example/{i}", page(i)) for i in range(30)] + [(90, "https://lone.example/", page(90)), (91, None, None), (92, "x", "plain < text"), (93, "https://site.example/x", "<p>cut <a hre")]
+    rows = [(i, f"https://site.example/{i}", page(i)) for i in range(30)] + [(90, "https://lone.example/", page(90)), (91, None, None), (92, "x", "plain < text"), (93, "https://site.example/x", "<p>cut <a hre")]
     found = {r.page_id: r for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i].text == f"Story {i} begins.\nIt ends after {i} lines." for i in range(30))
     assert found[90].text.startswith("Home News Sport\n")  # nothing to compare a single page with
@@ -57,7 +57,7 @@ def test_site_style_tree_finds_unmarked_boilerplate(spark):
 def test_largest_products_equal_brute_force(spark, spread):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6) * spread * (1 + i % 7)]) for i in range(400)]
-    rows += [(7, rows[7][1]), (1000, rows[0][1]), (401, None), (402, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (450, [float("nan")] * 6), (None, rows[0][1]), (500, [1.0, 2.0]), (550, [])]
+    rows += [(7, rows[7][1]), (1000, rows[0][1]), (401, None), (402, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (450, [float("nan")] * 6), (None, rows[0][1]), (500, [1.0, 2.0]), (550, [])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     usable = [(i, [int(np.floor(256 * x)) for x in v]) for i, v in rows if i is not None and v and all(x is not None and np.isfinite(x) for x in v)]
     held = lambda score: max(-(2**63), min(2**63 - 1, score))
