@@ -28,6 +28,20 @@ def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def one_json_value(value: Column | str) -> Column:
+    """Whether a text is exactly one valid JSON value.
+
+    JSON readers stop after the first value, so the text is read as the first
+    element of a list that ends with a hash of the text: whatever follows the
+    value breaks the list or changes its length.
+    """
+    v = as_column(value)
+    mark = F.hex(F.xxhash64(v))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), v, F.lit(',"'), mark, F.lit('"]')), "array<string>", options)
+    return F.coalesce((F.size(read) == 2) & (F.get(read, F.lit(1)) == mark), F.lit(False))
+
+
 def line_kind(value: Column | str) -> Column:
     """'object' for a line holding one JSON object, else the quarantine reason.
 
@@ -36,16 +50,12 @@ def line_kind(value: Column | str) -> Column:
     not valid JSON (truncated objects, numbers with a leading zero, ...).
     """
     v = as_column(value)
-    # The first non-blank character decides which parser checks the line, so
-    # the common object lines only pay for one streaming pass over their keys.
-    head = F.substring(F.regexp_replace(v, r"^\s+", ""), 1, 1)
-    scalar_ok = F.try_parse_json(v).isNotNull()
     return (
         F.when(v.isNull() | v.rlike(_WS_ONLY), F.lit(BLANK))
-        .when(head == "{", F.when(F.json_object_keys(v).isNotNull(), F.lit(OBJECT)).otherwise(F.lit(MALFORMED)))
-        .when(head == "[", F.when(F.json_array_length(v).isNotNull(), F.lit(ARRAY)).otherwise(F.lit(MALFORMED)))
-        .when(scalar_ok, F.lit(NOT_OBJECT))
-        .otherwise(F.lit(MALFORMED))
+        .when(~one_json_value(v), F.lit(MALFORMED))
+        .when(v.rlike(r"^\s*\{"), F.lit(OBJECT))
+        .when(v.rlike(r"^\s*\["), F.lit(ARRAY))
+        .otherwise(F.lit(NOT_OBJECT))
     )
 
 
@@ -63,6 +73,14 @@ def parse_fixed(value: Column | str, kind: Column | None = None) -> Column:
     return F.when(k == OBJECT, F.from_json(v, FIXED_SCHEMA))
 
 
+def as_written(line: Column, field: str, text: Column) -> Column:
+    """``text``, the value read for ``field``, with a number as ``line`` has it:
+    the JSON reader writes fractions anew (30.50 as 30.5, 1e5 as 100000.0)."""
+    number = F.regexp_extract(line, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    fraction = text.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    return F.when(fraction & (number.try_cast("double") == text.try_cast("double")), number).otherwise(text)
+
+
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(as_column(c), r"^\s+|\s+$", "")

@@ -8,11 +8,25 @@ can read it back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 IDENTIFIER_COLUMNS = ["aadhaar_id", "phone"]
 
+REDACTION = "spark.sql.redaction.string.regex"
+# Binary literals of 16 bytes and more, as query plans print them.
+LONG_BINARY = r"(0x|X')[0-9A-Fa-f]{32,}"
+
+
+def hide_keys(spark: SparkSession) -> None:
+    """Keep keys out of printed query plans, and so out of logs. A redaction
+    pattern that the session already has stays, extended by ours."""
+    current = spark.conf.get(REDACTION, None)
+    if not current:
+        spark.conf.set(REDACTION, LONG_BINARY)
+    elif LONG_BINARY not in current:
+        spark.conf.set(REDACTION, f"{current}|{LONG_BINARY}")
+
 
 def _check_key(key: bytes, iv: bytes | None) -> None:
     if len(key) not in (16, 24, 32):
@@ -52,10 +66,12 @@ def encrypt_columns(
     df: DataFrame, key: bytes, iv: bytes | None = None, columns: list[str] = IDENTIFIER_COLUMNS
 ) -> DataFrame:
     """Replace ``columns`` by their encrypted text, other columns unchanged."""
+    hide_keys(df.sparkSession)
     return df.withColumns({c: encrypt_text(c, key, iv) for c in columns})
 
 
 def decrypt_columns(
     df: DataFrame, key: bytes, columns: list[str] = IDENTIFIER_COLUMNS
 ) -> DataFrame:
+    hide_keys(df.sparkSession)
     return df.withColumns({c: decrypt_text(c, key) for c in columns})

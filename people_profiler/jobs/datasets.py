@@ -106,7 +106,7 @@ def preview_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one gzip CSV folder per dataset and read the files back."""
     out = fresh_dir(spark, "export")
-    rows = fixed(spark, tables_dir).drop("position")
+    rows = scans.scan_fixed(stored_lines(spark, tables_dir).withColumnRenamed("value", "line"), keep=["topic"])
     csv_export.write_csv(rows.hint("rebalance", "topic"), out, partition_by=["topic"])
     schema = T.StructType(
         [T.StructField(f, T.StringType()) for f in PERSON_FIELDS] + [T.StructField("topic", T.StringType())]
@@ -116,4 +116,4 @@ def export_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extra_keys_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_plans.extra_keys_inventory(replayed(spark, tables_dir))
+    return line_plans.extra_keys_inventory(stored_lines(spark, tables_dir).withColumnRenamed("value", "line"))

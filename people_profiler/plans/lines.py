@@ -24,13 +24,17 @@ def json_value_type(shape: F.Column) -> F.Column:
 def extra_keys_inventory(replayed: DataFrame) -> DataFrame:
     """Per dataset, top-level key and JSON value type: the number of lines
     (one JSON object each) having that key with a value of that type, and
-    whether the key is one of the sixteen person fields."""
+    whether the key is one of the sixteen person fields. A line that repeats a
+    key counts once for each type its values have."""
     objects = replayed.where(line_kind("line") == OBJECT)
-    entries = objects.select(
-        "topic",
-        F.explode(F.try_variant_get(F.try_parse_json("line"), "$", "map<string,variant>")).alias("key_name", "_v"),
+    shapes = F.transform(
+        F.map_entries(F.from_json("line", "map<string,variant>")),
+        lambda e: F.struct(
+            e["key"].alias("key_name"),
+            json_value_type(F.coalesce(F.schema_of_variant(e["value"]), F.lit("VOID"))).alias("value_type"),
+        ),
     )
-    typed = entries.select("topic", "key_name", json_value_type(F.schema_of_variant("_v")).alias("value_type"))
+    typed = objects.select("topic", F.inline(F.array_distinct(shapes)))
     return (
         typed.groupBy("topic", "key_name", "value_type")
         .agg(F.count(F.lit(1)).alias("n_lines"))

@@ -1,15 +1,15 @@
 """Named, append-only datasets ("topics") of raw JSON lines.
 
-A store folder holds three tables:
+A store folder holds two tables:
 
 * ``lines/`` - every stored line, partitioned by ``topic`` (one folder per
   dataset), with the upload (or form entry) it came from, its arrival time
   and line number. Lines are only ever appended.
-* ``topics/`` - the registry of created datasets: one row per accepted
-  create. A create whose name is already registered is rejected.
-* ``uploads/`` - the log of processed uploads with the decision taken. An
-  upload already in the log is not stored again, so re-running an ingest
-  over the same input changes nothing.
+* ``uploads/`` - the log of processed uploads with the decision taken,
+  written last. A create whose name an accepted create in the log has is
+  rejected. An upload already in the log is not stored again, and neither are
+  lines that an interrupted ingest stored before it reached the log, so
+  re-running an ingest over the same input changes nothing.
 
 Dataset names follow :func:`people_profiler.functions.names.topic_name`.
 Uploads are processed in order of ``uploaded_at`` then ``upload_id``: the
@@ -53,19 +53,10 @@ UPLOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
-REGISTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("owner_id", T.LongType()),
-        T.StructField("upload_id", T.LongType()),
-        T.StructField("created_at", T.TimestampType()),
-    ]
-)
-
 
 def _paths(store: str) -> dict[str, str]:
     root = store.rstrip("/")
-    return {"lines": f"{root}/lines", "topics": f"{root}/topics", "uploads": f"{root}/uploads"}
+    return {"lines": f"{root}/lines", "uploads": f"{root}/uploads"}
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -124,7 +115,13 @@ def accepted_lines(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
     """The lines a store would hold after ingesting ``uploads`` into an empty
     store: topic, upload_id, entry_id, uploaded_at, line_no, value."""
     decided = decide_uploads(uploads).where("accepted").select("upload_id", "topic", "uploaded_at")
-    return _attach_lines(distinct_lines(upload_lines), decided)
+    return distinct_lines(_attach_lines(upload_lines, decided))
+
+
+def stored_topics(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
+    """topic: the datasets that :func:`accepted_lines` gives lines for."""
+    accepted = decide_uploads(uploads).where("accepted").select("upload_id", "topic")
+    return accepted.join(upload_lines.select("upload_id"), "upload_id", "left_semi").select("topic").distinct()
 
 
 def _attach_lines(lines: DataFrame, decided: DataFrame) -> DataFrame:
@@ -152,24 +149,23 @@ def ingest_uploads(
     """
     p = _paths(store)
     log = _read_or_empty(spark, p["uploads"], UPLOAD_LOG_SCHEMA)
-    registry = _read_or_empty(spark, p["topics"], REGISTRY_SCHEMA)
+    created = log.where(F.col("accepted") & (F.col("kind") == "create"))
     fresh = uploads.join(log.select("upload_id"), "upload_id", "left_anti")
-    decided = decide_uploads(fresh, registry)
+    decided = decide_uploads(fresh, created)
     counted = (
         decided.join(line_counts(upload_lines), "upload_id", "left")
         .withColumn("n_lines", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long"))
         .select(*UPLOAD_LOG_SCHEMA.names)
     )
-    # The decision is taken once; the line write, the registry and the log
-    # all read this frozen copy.
+    # The decision is taken once; the line write and the log read this copy.
     counted = freeze(counted)
-    stored = _attach_lines(
-        distinct_lines(upload_lines), counted.where("accepted").select("upload_id", "topic", "uploaded_at")
+    taken = counted.where("accepted").select("upload_id", "topic", "uploaded_at")
+    lines = distinct_lines(_attach_lines(upload_lines, taken))
+    # An earlier run may have stopped between writing lines and the log.
+    unlogged = read_lines(spark, store).join(
+        maybe_broadcast(taken.select("topic", "upload_id")), ["topic", "upload_id"], "left_semi"
     )
-    write_lines(stored, store)
-    counted.where(F.col("accepted") & (F.col("kind") == "create")).select(
-        "topic", "owner_id", "upload_id", F.col("uploaded_at").alias("created_at")
-    ).write.mode("append").parquet(p["topics"])
+    write_lines(lines.join(unlogged.select("upload_id", "line_no"), ["upload_id", "line_no"], "left_anti"), store)
     counted.write.mode("append").parquet(p["uploads"])
     result = _read_or_empty(spark, p["uploads"], UPLOAD_LOG_SCHEMA)
     return result.join(uploads.select("upload_id"), "upload_id", "left_semi").select(

@@ -66,6 +66,17 @@ def test_create_rejects_a_name_already_created_and_rerun_is_idempotent(spark, sc
         ("12", "not_object", None),
         ('{"age":{"x":1},"other":[1]}', "object", '{"x":1}'),
         ('{"age":null}', "object", None),
+        ('{"age":1} junk', "malformed", None),
+        ("{'age':1}", "malformed", None),
+        ("[1] x", "malformed", None),
+        ("12 13", "malformed", None),
+        ("1,2", "malformed", None),
+        ('{"age":1}]', "malformed", None),
+        ('{"age":1,"age":2}', "object", "2"),
+        ('{"age":12345678.50}', "object", "12345678.50"),
+        ('{"age": 123456789012345678.25}', "object", "123456789012345678.25"),
+        ('{"age":1e5}', "object", "1e5"),
+        ('{"age":"30.5"}', "object", "30.5"),
     ],
 )
 def test_line_kinds_and_fixed_fields(spark, line, kind, age):
@@ -77,6 +88,23 @@ def test_line_kinds_and_fixed_fields(spark, line, kind, age):
         assert all(row[f] is None for f in PERSON_FIELDS)
 
 
+def test_an_interrupted_ingest_stores_no_line_twice(spark, scratch, monkeypatch):
+    up = uploads(spark, [(1, 7, "People", "create", "f", T0)])
+    ln = spark.createDataFrame([(1, 0, "{}", T0), (1, 1, "{}", T0), (1, 1, "{}", T0)], LINES)
+    write = topics.write_lines
+
+    def write_and_stop(lines, store):
+        write(lines, store)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(topics, "write_lines", write_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        topics.ingest_uploads(spark, up, ln, f"{scratch}/store")
+    monkeypatch.undo()
+    assert topics.ingest_uploads(spark, up, ln, f"{scratch}/store").first()["accepted"]
+    assert sorted(r["line_no"] for r in topics.read_lines(spark, f"{scratch}/store").collect()) == [0, 1]
+
+
 def test_typed_measures(spark):
     rows = [(' 31 ', '30.5'), ('30.5', ' 1e3'), ('+7', 'NaN'), ('x', ''), ('99999999999999999999', '-2.50')]
     df = spark.createDataFrame(
