@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from people_profiler.jobs.datasets import stored_lines
 from people_profiler.plans import sql_families, sql_requests
 from people_profiler.runtime import fresh_dir
-from people_profiler.sources import scans
+from people_profiler.sources import scans, topics
 from people_profiler.sources.tables import read_table
 
 
@@ -20,14 +20,13 @@ def _prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     stored = stored_lines(spark, tables_dir)
     text_root = fresh_dir(spark, "text")
     scans.write_text_view(stored, text_root)
-    lines = spark.read.text(text_root)
-    validated = sql_requests.validate(requests, lines.select("topic"))
-    return requests, validated, text_root
+    return requests, sql_request_validation(spark, tables_dir), text_root
 
 
 def sql_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "sql_requests")
-    return sql_requests.validate(requests, stored_lines(spark, tables_dir).select("topic"))
+    uploads, lines = (read_table(spark, tables_dir, name) for name in ("uploads", "upload_lines"))
+    return sql_requests.validate(requests, topics.stored_topics(uploads, lines))
 
 
 def run_sql_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +39,11 @@ def sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql_requests.preview_requests(spark, requests, validated, text_root)
 
 
+def sql_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests, validated, text_root = _prepared(spark, tables_dir)
+    return sql_requests.result_rows(spark, requests, validated, text_root)
+
+
 def export_query_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, validated, text_root = _prepared(spark, tables_dir)
     return sql_requests.export_requests(spark, requests, validated, text_root, fresh_dir(spark, "query-export"))

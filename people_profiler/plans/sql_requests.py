@@ -11,21 +11,24 @@ The checks are not a sandbox: an accepted query can still read any table
 or file the session can reach (for example ``SELECT * FROM parquet.`/path`
 data``). Deploy with a session whose catalog and file access fit the users.
 
-Each distinct (dataset, SQL text) is planned and run once; requests that
-repeat it share the outcome. Planning SQL text is inherently a driver-side
-step, one ``spark.sql`` call per distinct text.
+Each distinct (dataset, SQL text) is run once, several at a time, and its full
+result is written to storage as JSON rows; row counts, previews and result
+rows are read from there, so none of them pass through the driver. Planning
+SQL text is inherently a driver-side step, one ``spark.sql`` call per text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from people_profiler.functions.names import topic_name
 from people_profiler.functions.sql_text import names_data, starts_select
+from people_profiler.runtime import fresh_dir, run_concurrently
 from people_profiler.sources import csv_export, scans
 
 PREVIEW_ROWS = 200
@@ -35,12 +38,16 @@ REJECT_NOT_SELECT = "only queries that start with SELECT can be run"
 REJECT_NO_DATA = "the query must read the dataset as the table named data"
 NO_DATASET = "the dataset does not exist or has no lines"
 
+RESULT_ROWS = "result string, position long, row_json string"
+# Statements that run side by side.
+WORKERS = 8
+
 OUTCOME_SCHEMA = T.StructType(
     [
+        T.StructField("result", T.StringType()),
         T.StructField("topic", T.StringType()),
         T.StructField("sql_text", T.StringType()),
         T.StructField("status", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
         T.StructField("columns", T.StringType()),
         T.StructField("error", T.StringType()),
     ]
@@ -73,7 +80,11 @@ def bind_data(spark: SparkSession, dataset: DataFrame, sql_text: str) -> DataFra
     """Run ``sql_text`` with ``dataset`` bound as ``data`` in a unique view."""
     view = f"data_{uuid.uuid4().hex}"
     dataset.createOrReplaceTempView(view)
-    return spark.sql(f"WITH data AS (SELECT * FROM {view})\n{sql_text}")
+    try:
+        # The returned frame holds the dataset's plan and needs no view.
+        return spark.sql(f"WITH data AS (SELECT * FROM {view})\n{sql_text}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 class _Runner:
@@ -104,22 +115,57 @@ def _distinct_texts(runnable: DataFrame) -> list[tuple[str, str]]:
     return [(r["topic"], r["sql_text"]) for r in rows]
 
 
-def run_requests(
+def as_json_rows(result: DataFrame) -> DataFrame:
+    """position, row_json: every row as a JSON object, in the result's order.
+    Repeated column names stay repeated keys."""
+    unique = result.toDF(*[f"_{i}" for i in range(len(result.columns))])
+    shown = csv_export.flatten_for_csv(unique)
+    row = F.struct(*[F.col(f"_{i}").alias(name) for i, name in enumerate(result.columns)])
+    return shown.select(
+        F.monotonically_increasing_id().alias("position"),
+        F.to_json(row, {"ignoreNullFields": "false"}).alias("row_json"),
+    )
+
+
+def store_results(
     spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str
-) -> DataFrame:
-    """Per request: request_id, topic, status ('ok', 'error', 'rejected' or
-    'no_dataset'), n_rows of the full result, its columns, and the error."""
-    runnable = _runnable(validated, requests)
+) -> tuple[DataFrame, DataFrame]:
+    """Run every runnable text once and store its full result.
+
+    Returns the outcomes (result, topic, sql_text, status 'ok' or 'error',
+    columns, error in full) and the result rows (result, position, row_json).
+    """
     runner = _Runner(spark, text_root)
-    outcomes = []
-    for topic, sql_text in _distinct_texts(runnable):
+    out = fresh_dir(spark, "query-results")
+
+    def run(topic: str, sql_text: str) -> tuple:
+        name = hashlib.sha256(f"{topic}\n{sql_text}".encode()).hexdigest()
         try:
             result = runner.run(topic, sql_text)
-            n = result.count()
-            outcomes.append((topic, sql_text, "ok", n, ",".join(result.columns), None))
+            as_json_rows(result).write.parquet(f"{out}/ok/result={name}")
+            return name, topic, sql_text, "ok", ",".join(result.columns), None
         except Exception as exc:  # an invalid user query is a result, not a crash
-            outcomes.append((topic, sql_text, "error", None, None, str(exc)))
-    found = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+            return name, topic, sql_text, "error", None, str(exc)
+
+    texts = _distinct_texts(_runnable(validated, requests))
+    outcomes = spark.createDataFrame(run_concurrently([lambda t=t: run(*t) for t in texts], WORKERS), OUTCOME_SCHEMA)
+    if outcomes.where("status = 'ok'").isEmpty():
+        return outcomes, spark.createDataFrame([], RESULT_ROWS)
+    rows = spark.read.schema(RESULT_ROWS).parquet(f"{out}/ok")
+    # A failed write may leave files behind.
+    return outcomes, rows.join(outcomes.where("status = 'ok'").select("result"), "result", "left_semi")
+
+
+def run_requests(
+    spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str
+) -> DataFrame:
+    """Per request: request_id, topic, status ('ok', 'error', 'rejected' or
+    'no_dataset'), n_rows of the full result, its columns, and the error."""
+    outcomes, rows = store_results(spark, requests, validated, text_root)
+    counted = rows.groupBy("result").agg(F.count("*").alias("_rows"))
+    found = outcomes.join(counted, "result", "left").withColumn(
+        "n_rows", F.when(F.col("status") == "ok", F.coalesce("_rows", F.lit(0)))
+    )
     joined = validated.join(requests.select("request_id", "sql_text"), "request_id").join(
         found, ["topic", "sql_text"], "left"
     )
@@ -140,42 +186,59 @@ def run_requests(
 def preview_requests(
     spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str
 ) -> DataFrame:
-    """At most 200 result rows of each runnable request, each row as JSON:
-    request_id, topic, row_json. Failing queries give no rows."""
-    runnable = _runnable(validated, requests)
-    runner = _Runner(spark, text_root)
-    rows = []
-    for topic, sql_text in _distinct_texts(runnable):
-        try:
-            result = runner.run(topic, sql_text).limit(PREVIEW_ROWS)
-            shown = csv_export.flatten_for_csv(result)
-            got = shown.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in shown.columns])).alias("j")).collect()
-        except Exception:  # an invalid user query previews nothing
-            continue
-        rows.extend((topic, sql_text, r["j"]) for r in got)
-    schema = "topic string, sql_text string, row_json string"
-    shown_rows = spark.createDataFrame(rows, schema)
-    return runnable.join(shown_rows, ["topic", "sql_text"]).select("request_id", "topic", "row_json")
+    """What the query page shows of each runnable request: request_id, topic,
+    row_json, error. At most 200 result rows, each as JSON; a failing query has
+    one row with its error."""
+    outcomes, rows = store_results(spark, requests, validated, text_root)
+    place = F.row_number().over(Window.partitionBy("result").orderBy("position"))
+    first = rows.withColumn("_n", place).where(F.col("_n") <= PREVIEW_ROWS).select("result", "row_json")
+    shown = outcomes.join(first, "result", "left").where("row_json IS NOT NULL OR status = 'error'")
+    return (
+        _runnable(validated, requests)
+        .join(shown, ["topic", "sql_text"])
+        .select("request_id", "topic", "row_json", "error")
+    )
+
+
+def result_rows(
+    spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str
+) -> DataFrame:
+    """All result rows of all runnable requests: request_id, failed,
+    result_row, error.
+
+    Requests with the same dataset and text share one result, listed under the
+    smallest request_id. An empty result has no row, a failing query has one
+    with its error."""
+    outcomes, rows = store_results(spark, requests, validated, text_root)
+    owners = _runnable(validated, requests).groupBy("topic", "sql_text").agg(F.min("request_id").alias("request_id"))
+    owned = outcomes.join(owners, ["topic", "sql_text"])
+    good = owned.select("result", "request_id").join(rows, "result")
+    return good.select(
+        "request_id", F.lit(False).alias("failed"), F.col("row_json").alias("result_row"), F.lit(None).cast("string").alias("error")
+    ).unionAll(
+        owned.where("status = 'error'").select("request_id", F.lit(True), F.lit(None).cast("string"), "error")
+    )
 
 
 def export_requests(
     spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str, out_root: str
 ) -> DataFrame:
     """Write the full result of every runnable download request as gzip CSV
-    under ``out_root/request_id=<id>``: request_id, topic, status, n_rows.
-    An empty result is an error and writes nothing."""
+    under ``out_root/request_id=<id>``: request_id, topic, status, n_rows,
+    error. An empty result is an error and writes nothing."""
     runnable = _runnable(validated, requests).where("download")
     runner = _Runner(spark, text_root)
-    wanted = runnable.select("request_id", "topic", "sql_text").orderBy("request_id").collect()
-    outcomes = []
-    for r in wanted:
+
+    def export(request_id: int, topic: str, sql_text: str) -> tuple:
+        target = f"{out_root.rstrip('/')}/request_id={request_id}"
         try:
-            result = runner.run(r["topic"], r["sql_text"])
-            csv_export.write_csv(result, f"{out_root.rstrip('/')}/request_id={r['request_id']}")
-            written = csv_export.count_csv_records(spark, f"{out_root.rstrip('/')}/request_id={r['request_id']}")
-            outcomes.append((r["request_id"], r["topic"], "ok", written))
-        except csv_export.EmptyResultError:
-            outcomes.append((r["request_id"], r["topic"], "empty", 0))
-        except Exception:  # an invalid user query exports nothing
-            outcomes.append((r["request_id"], r["topic"], "error", None))
-    return spark.createDataFrame(outcomes, "request_id bigint, topic string, status string, n_rows bigint")
+            csv_export.write_csv(runner.run(topic, sql_text), target)
+            return request_id, topic, "ok", csv_export.count_csv_records(spark, target), None
+        except csv_export.EmptyResultError as exc:
+            return request_id, topic, "empty", 0, str(exc)
+        except Exception as exc:  # an invalid user query exports nothing
+            return request_id, topic, "error", None, str(exc)
+
+    wanted = runnable.select("request_id", "topic", "sql_text").orderBy("request_id").collect()
+    outcomes = run_concurrently([lambda r=r: export(*r) for r in wanted], WORKERS)
+    return spark.createDataFrame(outcomes, "request_id bigint, topic string, status string, n_rows bigint, error string")

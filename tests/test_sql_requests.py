@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -28,6 +29,8 @@ def setup(spark, scratch):
             (4, 7, "other", "select * from data", False, T0),
             (5, 7, "people", "select * from data.x", True, T0),
             (6, 7, "people", "select * from data where age = 'none'", True, T0),
+            (7, 7, "people", "SELECT CAST(gender AS INT) AS g FROM data", True, T0),
+            (8, 7, "people", "SELECT gender, count(*) AS n FROM data GROUP BY gender", False, T0),
         ],
         "request_id long, owner_id long, table_name string, sql_text string, download boolean, submitted_at timestamp",
     )
@@ -44,15 +47,29 @@ def test_outcomes_per_request(spark, setup):
     assert got[4]["status"] == "no_dataset" and got[4]["error"] == sql_requests.NO_DATASET
     assert got[5]["status"] == "error" and got[5]["error"]
     assert got[6]["status"] == "ok" and got[6]["n_rows"] == 0
+    # Counting rows alone would not notice that a selected column fails.
+    assert got[7]["status"] == "error" and "CAST" in got[7]["error"]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("data_")]
+
+
+def test_result_rows_in_full(spark, setup):
+    rows = sql_requests.result_rows(spark, *setup).collect()
+    shared = [json.loads(r["result_row"]) for r in rows if r["request_id"] == 1]
+    assert sorted(shared, key=str) == [{"gender": "F", "n": 1}, {"gender": "M", "n": 1}]
+    assert {r["request_id"] for r in rows if r["failed"]} == {5, 7}
+    assert {r["request_id"] for r in rows} == {1, 5, 7}
 
 
 def test_preview_and_export(spark, setup, scratch):
     requests, validated, text_root = setup
     preview = sql_requests.preview_requests(spark, requests, validated, text_root)
-    assert sorted(r["request_id"] for r in preview.collect()) == [1, 1]
+    shown = preview.collect()
+    assert sorted(r["request_id"] for r in shown if r["row_json"]) == [1, 1, 8, 8]
+    assert sorted(r["request_id"] for r in shown if r["error"]) == [5, 7]
     exported = {r["request_id"]: r for r in sql_requests.export_requests(spark, requests, validated, text_root, f"{scratch}/out").collect()}
     assert exported[1]["status"] == "ok" and exported[1]["n_rows"] == 2
     assert exported[6]["status"] == "empty" and exported[5]["status"] == "error"
+    assert exported[7]["status"] == "error" and exported[7]["error"]
     assert csv_export.count_csv_records(spark, f"{scratch}/out/request_id=1") == 2
 
 
