@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import binascii
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +14,11 @@ KEY_SETTING = "people_profiler.aes.key"
 
 
 def session_key(spark: SparkSession) -> bytes:
-    """The AES key configured on the session, or a fresh random 256-bit key
-    (output then readable by nobody) when none is configured."""
+    """The AES key configured on the session; an error if there is none."""
     configured = spark.conf.get(KEY_SETTING, None)
-    return binascii.unhexlify(configured) if configured else os.urandom(32)
+    if not configured:
+        raise ValueError(f"set {KEY_SETTING} to the AES key as hex")
+    return binascii.unhexlify(configured)
 
 
 def encrypt_identifier_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 
 from people_profiler.functions.dates import parse_dob, whole_years
 from people_profiler.functions.names import display_name, topic_name
-from people_profiler.functions.protect import decrypt_text, encrypt_text
+from people_profiler.functions.protect import decrypt_text, encrypt_columns, encrypt_text
 from people_profiler.functions.sql_text import accepts, names_data, starts_select
+from people_profiler.jobs import protect
 
 # Made-up key and IV for the tests; not real secrets.
 KEY = bytes(range(16))
@@ -75,3 +76,15 @@ def test_dob_parsing(spark):
     assert got[1] == (None, None) and got[3] == (None, None) and got[4] == (None, None) and got[5] == (None, None)
     assert got[2] == (dt.date(1990, 12, 31), 34)
     assert got[7] == (dt.date(2000, 7, 1), 25)
+
+
+def test_keys_stay_out_of_printed_plans(spark, capsys):
+    people = spark.createDataFrame([("1", "2")], "aadhaar_id string, phone string")
+    encrypt_columns(people, KEY).explain(True)
+    assert KEY.hex() not in capsys.readouterr().out.lower()
+
+
+def test_encryption_needs_a_key(spark):
+    spark.conf.unset(protect.KEY_SETTING)
+    with pytest.raises(ValueError, match="AES key"):
+        protect.session_key(spark)

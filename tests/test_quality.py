@@ -70,6 +70,13 @@ def test_approximate_answers_within_bounds(spark):
         assert lo <= q[name] <= hi and q[name] in set(incomes)
 
 
+def test_small_groups_get_the_income_nearest_to_each_quartile(spark):
+    rows = [person(dataset=str(n), category="A", monthly_income=float(i)) for n in [*range(1, 120), 601, 999] for i in range(n)]
+    for r in quality.approx_income_quartiles(frame(spark, rows)).collect():
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            assert abs(r[name] - (r["n"] - 1) * p) <= max(0.5, 0.01 * (r["n"] - 1)), (r["n"], name)
+
+
 def test_sample_is_repeatable_and_within_bounds(spark):
     rows = [person(dataset=f"d{i % 3}", aadhaar_id=str(i)) for i in range(30000)]
     df = frame(spark, rows)
