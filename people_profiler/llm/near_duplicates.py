@@ -29,6 +29,8 @@ BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 # Buckets with more documents outside their largest component are divided.
 WIDE = 32
+# Counters that tell rare shingles from frequent ones.
+SLOTS = 2**18
 # Shingle sets that meet in one comparison, from either side.
 BLOCK = 64
 NO_ID = 2**63 - 1
@@ -186,7 +188,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     labels = stored(connected_components(stored(_confirmed(stars, sets, percent), "links")), "labels")
     # The star of a bucket of two has tested its only pair.
     split = stored(_split_buckets(buckets.where("n > 2"), labels), "split-buckets")
-    rare = _split_buckets(_by_rare_shingles(split.where(F.col("outside") > WIDE), sets, percent), labels)
+    rare = stored(_by_rare_shingles(split.where(F.col("outside") > WIDE), sets, percent), "rare-shingles")
+    rare = _split_buckets(rare, labels)
     found = stored(
         _links_apart(split.where(F.col("outside") <= WIDE), sets, percent).unionAll(_links_apart(rare, sets, percent)),
         "links",
@@ -275,21 +278,35 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> Data
     """New buckets for documents that met in buckets with many unlike ones, as
     happens over a passage they share, without losing a similar pair.
 
-    Ordered from rare to frequent among these documents, two similar sets have
-    one of their first ``n - ceil(n * percent / 100) + 1`` shingles in common.
-    So each document joins one bucket per such shingle.
+    Under any common order of shingles, two similar sets have one of their
+    first ``n - ceil(n * percent / 100) + 1`` shingles in common. So each
+    document joins one bucket per such shingle. Shingles are ordered from rare
+    to frequent, by how often their slot of a table of fixed size is met.
     """
-    shingles = members.select("member", "n_shingles").distinct().join(
-        sets.select(F.col("id").alias("member"), F.explode("shingles").alias("shingle")), "member"
-    )
-    frequency = shingles.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
-    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
-    ordered = F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(1)).alias("often"), "shingle")))
-    return (
-        shingles.join(frequency, "shingle", "left")
-        .groupBy("member", "n_shingles")
-        .agg(ordered.alias("ordered"))
-        .select("member", "n_shingles", F.explode(F.slice("ordered", F.lit(1), first.cast("int"))).alias("x"))
-        .where("x.often > 1")
-        .select(F.col("x.shingle").alias("bucket"), "member", "n_shingles")
-    )
+    ids = members.select("member", "n_shingles").distinct()
+    held = stored(ids.join(sets.withColumnRenamed("id", "member"), "member"), "wide-members")
+    slots = held.select(F.explode(F.transform("shingles", lambda x: F.pmod(x, F.lit(SLOTS)))).alias("slot"))
+    counted = slots.groupBy("slot").agg(F.count("*").alias("n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    shared = held.sparkSession.sparkContext.broadcast(often)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked = []
+            for shingles in batch.column("shingles"):
+                values = shingles.values.to_numpy()
+                met = shared.value[values % SLOTS]
+                first = np.lexsort((values, met))[: len(values) - -(-len(values) * percent // 100) + 1]
+                # A slot met once belongs to a shingle of one document.
+                picked.append(values[first[met[first] > 1]])
+            sizes = [len(x) for x in picked]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([np.empty(0, np.int64), *picked])),
+                    *(pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("member", "n_shingles")),
+                ],
+                ["bucket", "member", "n_shingles"],
+            )
+
+    return held.mapInArrow(pick, "bucket long, member long, n_shingles long")

@@ -124,10 +124,11 @@ def test_near_duplicates_equal_brute_force(docs, empty):
 
 def test_chains_of_edits_over_a_common_passage(spark):
     """Neighbours in a chain are alike, its ends are not; many unlike documents
-    share most of their text with the chain."""
+    share most of their text, and some have a shorter copy."""
     chain = [[f"w{i}" for i in range(k, k + 120)] for k in range(0, 200, 8)]
     rows = [(i, " ".join(w)) for i, w in enumerate(chain)]
     rows += [(100 + i, PASSAGE * 2 + " ".join(f"u{i}x{j}" for j in range(8 + i % 5))) for i in range(80)]
+    rows += [(200 + i, text.rsplit(" ", 1)[0]) for i, text in rows[-80::3]]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 4)
 
