@@ -30,7 +30,7 @@ BINS = BANDS * ROWS
 # Buckets with more documents outside their largest component are divided.
 WIDE = 32
 # Counters that tell rare shingles from frequent ones.
-SLOTS = 2**18
+SLOTS, SLAB = 2**18, 2**12
 # Shingle sets that meet in one comparison, from either side.
 BLOCK = 64
 NO_ID = 2**63 - 1
@@ -274,6 +274,34 @@ def _links_apart(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.mapInArrow(compare, "a long, b long")
 
 
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many values of the sets fall into each slot. Tasks count what they
+    read, then their counts are added up slab by slab."""
+
+    def slabs(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        parts = pa.array(list(counts.values()), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), parts], ["slab", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            met += np.bincount(batch.column(0).flatten().to_numpy() % SLOTS, minlength=SLOTS)
+        yield slabs({i: part for i, part in enumerate(met.reshape(-1, SLAB)) if part.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for slab, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[slab] = sums.get(slab, 0) + counts.values.to_numpy()
+        yield slabs(sums)
+
+    schema = "slab int, counts array<long>"
+    met = np.zeros((SLOTS // SLAB, SLAB), np.int64)
+    for row in sets.mapInArrow(count, schema).repartition("slab").mapInArrow(add, schema).collect():
+        met[row.slab] = row.counts
+    return met.ravel()
+
+
 def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """New buckets for documents that met in buckets with many unlike ones, as
     happens over a passage they share, without losing a similar pair.
@@ -285,11 +313,7 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> Data
     """
     ids = members.select("member", "n_shingles").distinct()
     held = stored(ids.join(sets.withColumnRenamed("id", "member"), "member"), "wide-members")
-    slots = held.select(F.explode(F.transform("shingles", lambda x: F.pmod(x, F.lit(SLOTS)))).alias("slot"))
-    counted = slots.groupBy("slot").agg(F.count("*").alias("n")).toArrow()
-    often = np.zeros(SLOTS, np.int64)
-    often[counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    shared = held.sparkSession.sparkContext.broadcast(often)
+    shared = held.sparkSession.sparkContext.broadcast(_slot_counts(held.select("shingles")))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
