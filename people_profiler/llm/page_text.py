@@ -1,8 +1,8 @@
 """The main text of web pages, without what surrounds it.
 
 The element trees of all pages of a host are merged into a site style tree.
-For every branch of it Spark counts on how many pages it occurs, how its
-presentation varies and on how many pages it holds the same text. Branches
+For every branch of it Spark counts on how many different pages it occurs, how
+its presentation varies and on how many pages it holds the same text. Branches
 that look and read alike on most pages carry little information and are
 removed from each page, together with elements that declare themselves as
 menus, notices, forms and the like.
@@ -55,8 +55,9 @@ NOISE_WORDS = frozenset(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table div article section main body html td th aside nav footer header form blockquote".split())
 
-# A branch text goes if its importance is below this, on hosts with enough pages.
-LEAST_IMPORTANCE, ENOUGH_PAGES, CONTENT_WEIGHT = 0.1, 8, 0.9
+# A branch text goes if its importance is below this, on hosts with enough pages:
+# if four fifths of the pages hold it, or nine tenths where presentation varies.
+LEAST_IMPORTANCE, ENOUGH_PAGES, CONTENT_WEIGHT = 0.2, 8, 0.9
 
 
 class Element:
@@ -174,32 +175,36 @@ def common_branches(pages: DataFrame) -> DataFrame:
     """The site style trees' unimportant texts: ``host, common``, with the
     keys of texts that are to go from the host's pages.
 
-    On a branch found on m pages, a text held by k of them has the content
-    importance ``1 - log k / log m``; the presentation importance is the
-    entropy, to base m, of how many blocks the branch has per page. The
-    weighted sum decides. An unimportant text is on most of the pages, so a
-    host has no more of them than a page has blocks, or few more.
+    Pages of a host that read the same count as one, so copies of an article
+    do not make it common. On a branch found on m pages, a text held by k of
+    them has the content importance ``1 - k / m``; the presentation importance
+    is ``1 - 1 / e ** H`` with the entropy H of how many blocks the branch has
+    per page. Neither moves with the size of the host. The weighted sum
+    decides. An unimportant text is on most of the branch's pages, so a branch
+    has no more of them than a page has blocks on it, or few more.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, paths, styles, keys = [], [], [], []
-            for row, page in enumerate(batch.column(1)):
+            contents, branches = [], []
+            for page in batch.column(1):
+                blocks = main_blocks(page.as_py() or "")
                 per_path: dict[int, set[int]] = {}
-                for path, text in main_blocks(page.as_py() or ""):
+                for path, text in blocks:
                     per_path.setdefault(path, set()).add(_key(path, text))
-                for path, texts in per_path.items():
-                    rows += [row] * len(texts)
-                    paths += [_signed(path)] * len(texts)
-                    styles += [len(texts)] * len(texts)
-                    keys += texts
+                contents.append(_key(0, "\n".join(text for _, text in blocks)))
+                branches.append([(_signed(path), len(keys), key) for path, keys in sorted(per_path.items()) for key in sorted(keys)])
+            fields = pa.struct([("path", pa.int64()), ("style", pa.int64()), ("key", pa.int64())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (paths, styles, keys))],
-                ["host", "path", "style", "key"],
+                [batch.column(0), pa.array(contents, pa.int64()), pa.array(branches, pa.list_(fields))],
+                ["host", "content", "branches"],
             )
 
     texts = stored(
-        pages.where("host is not null").select("host", "html").mapInArrow(features, "host string, path long, style long, key long")
+        pages.where("host is not null").select("host", "html").mapInArrow(features, "host string, content long, branches array<struct<path: long, style: long, key: long>>")
+        .groupBy("host", "content")
+        .agg(F.min("branches").alias("branches"))
+        .select("host", F.inline("branches"))
         .groupBy("host", "path", "style", "key")
         .agg(F.count("*").alias("n")),
         "style-trees",
@@ -209,8 +214,8 @@ def common_branches(pages: DataFrame) -> DataFrame:
     branches = styles.groupBy("host", "path").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n")
     ).where(F.col("pages") >= ENOUGH_PAGES)
-    presentation = 1 - F.col("n_log_n") / (F.col("pages") * F.log("pages"))
-    content = 1 - F.log("k") / F.log("pages")
+    presentation = 1 - F.exp(F.col("n_log_n") / F.col("pages")) / F.col("pages")
+    content = 1 - F.col("k") / F.col("pages")
     return (
         texts.groupBy("host", "path", "key")
         .agg(F.sum("n").alias("k"))

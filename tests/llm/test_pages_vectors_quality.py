@@ -53,6 +53,17 @@ def test_site_style_tree_finds_unmarked_boilerplate(spark):
     assert found[93].text == "cut"
 
 
+def test_copies_and_large_hosts_keep_their_articles(spark):
+    page = lambda menu, *texts: f"<nav>{menu}</nav><article>{''.join(f'<p>{t}</p>' for t in texts)}</article>"
+    rows = [(i, f"https://copies.example/{i}", page(i, "One story.", "Its end.")) for i in range(12)]
+    rows += [(i, f"https://mixed.example/{i}", page(i, "One story." if i % 8 else f"Story {i}.", "Its end.")) for i in range(100, 116)]
+    rows += [(i, f"https://large.example/{i}", page(i, f"Story {i}.", "An old tale." if i % 2 else f"Tale {i}.")) for i in range(1000, 5000)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {found[i] for i in range(12)} == {"One story.\nIts end."}
+    assert (found[101], found[104]) == ("One story.\nIts end.", "Story 104.\nIts end.")
+    assert found[1001] == "Story 1001.\nAn old tale."
+
+
 @pytest.mark.parametrize("spread", [0.01, 1.0, 1e9])
 def test_largest_products_equal_brute_force(spark, spread):
     rng = np.random.default_rng(3)
