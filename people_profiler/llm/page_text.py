@@ -29,6 +29,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"([a-zA-Z][\w:-]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 NAME_WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
+# Names that tell what an element has beside its text, not what it is.
+LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup.
@@ -61,7 +63,7 @@ LEAST_IMPORTANCE, ENOUGH_PAGES, CONTENT_WEIGHT = 0.2, 8, 0.9
 
 
 class Element:
-    __slots__ = ("heading_only", "noise", "path", "region", "tag")
+    __slots__ = ("doubts", "heading_only", "noise", "path", "region", "start", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag = tag
@@ -78,25 +80,40 @@ class Element:
                     hidden = True
                 elif name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                     hidden = True
-        words = {w.lower() for w in NAME_WORD.findall(names)} if names else set()
-        noise = tag in NOISE or role in NOISE_ROLES or hidden
-        if tag not in ("html", "body", "main"):
-            noise = noise or bool(words & NOISE_WORDS if tag != "article" else words & {"comment", "ad", "promo", "related"})
+        words = {w.lower() for w in NAME_WORD.findall(LAYOUT_NAME.sub("", names))} if names else set()
+        starts = tag in ("article", "main") or role == "main"
         self.region = (parent.region if parent else "") or (tag if tag in ("article", "main") else "main" if role == "main" else "")
         if parent and parent.region == "main" and tag == "article":
             self.region = "article"
-        header = tag == "header" or "header" in words
-        self.noise = bool(parent and parent.noise) or noise or header and not self.region
+        named_header = "header" in words and not starts and tag not in ("html", "body")
+        self.noise = bool(parent and parent.noise) or tag in NOISE or role in NOISE_ROLES or hidden or tag == "header" and not self.region
+        # Names can mislead: a wrapper may be called after the sidebar that it
+        # holds next to the article. These elements are judged by their text.
+        if tag in ("html", "body") or starts and tag != "article":
+            doubtful = False
+        elif tag == "article":
+            doubtful = bool(words & {"comment", "ad", "promo", "related"})
+        else:
+            doubtful = bool(words & NOISE_WORDS) or named_header and not self.region
+        if doubtful and tag not in BLOCKS:
+            self.noise, doubtful = True, False
+        around = parent.doubts if parent else ()
+        self.doubts = (*around, self) if doubtful else around
+        # The innermost article or main part, with the doubts around it.
+        self.start = (self, around) if starts else parent.start if parent else (None, ())
         # A header inside the article holds its title, but also bylines and tools.
-        self.heading_only = bool(parent and parent.heading_only) or header
+        self.heading_only = bool(parent and parent.heading_only and not starts) or tag == "header" or named_header
         self.path = xxhash.xxh3_64_intdigest(f"{tag} {names}", parent.path if parent else 0)
 
 
 def page_blocks(page: str) -> list[tuple[str, int, str]]:
     """Text blocks of a page in order, as ``(region, path, text)``, without
     those in elements that declare themselves as something else. ``region``
-    is article, main or empty; ``path`` stands for the block's branch."""
-    found: list[tuple[str, int, str]] = []
+    is article, main or empty; ``path`` stands for the block's branch.
+
+    An element that only its class or id calls something else still counts if
+    it holds the page's main part, or the article with the most text."""
+    found: list[tuple[Element, int, str]] = []
     stack = [Element("html", "", None)]
     pieces: list[str] = []
     at, size = 0, len(page)
@@ -106,14 +123,17 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
             if text:
-                found.append((stack[-1].region, block.path, text))
+                found.append((holder, block.path, text))
 
-    block = stack[-1]
+    block = holder = stack[-1]
     while at < size:
         m = TOKEN.search(page, at)
         end = m.start() if m else size
         top = stack[-1]
         if end > at and not top.noise and (not top.heading_only or any(e.tag in HEADINGS for e in stack)):
+            if not pieces or top.doubts != holder.doubts:
+                flush()
+                holder = top
             pieces.append(page[at:end])
         if not m:
             break
@@ -122,7 +142,8 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
         if not tag:
             continue
         if tag == "br":
-            pieces.append(" ")
+            if pieces:
+                pieces.append(" ")
             continue
         closing = bool(m[1] or m[4])
         if tag in BLOCKS or tag in RAW:
@@ -151,7 +172,20 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
         if tag in BLOCKS:
             block = next(e for e in reversed(stack) if e.tag in BLOCKS or e is stack[0])
     flush()
-    return found
+    return _undoubted(found)
+
+
+def _undoubted(found: list[tuple[Element, int, str]]) -> list[tuple[str, int, str]]:
+    if any(e.doubts for e, _, _ in found):
+        sizes: dict[tuple[Element | None, tuple[Element, ...]], int] = {}
+        for e, _, text in found:
+            if e.doubts == e.start[1]:
+                sizes[e.start] = sizes.get(e.start, 0) + len(text)
+        cleared = {d for start, around in sizes if start and start.tag != "article" for d in around}
+        if sizes:
+            cleared.update(max(sizes, key=sizes.__getitem__)[1])
+        found = [x for x in found if cleared.issuperset(x[0].doubts)]
+    return [(e.region, path, text) for e, path, text in found]
 
 
 def main_blocks(page: str) -> list[tuple[int, str]]:

@@ -43,6 +43,14 @@ def test_main_text_of_a_marked_up_page():
     assert texts == ["The & title", "First bold text here next", "Second <tag> é", "one", "two"]
 
 
+@pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', 'id="page" class="has-sidebar"', 'class="header-image"'])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_wrappers_named_after_their_sidebar_keep_the_article(wrapper, tag):
+    page = f"""<body class="has-header"><div {wrapper}><{tag}><h1>Title</h1><p>The story.</p><div class="share">Share it</div></{tag}>
+<div class="sidebar">Side</div><div class="related"><article>Other</article></div></div><div class="comments">Nice!</div></body>"""
+    assert [text for _, text in page_text.main_blocks(page)] == ["Title", "The story."]
+
+
 def test_site_style_tree_finds_unmarked_boilerplate(spark):
     page = lambda i: f"<div><div>Home News Sport</div><div><p>Story {i} begins.</p><p>It ends after {i} lines.</p></div><div>All rights kept</div></div>"
     rows = [(i, f"https://site.example/{i}", page(i)) for i in range(30)] + [(90, "https://lone.example/", page(90)), (91, None, None), (92, "x", "plain < text"), (93, "https://site.example/x", "<p>cut <a hre")]
