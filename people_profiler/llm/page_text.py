@@ -82,9 +82,7 @@ class Element:
                     hidden = True
         words = {w.lower() for w in NAME_WORD.findall(LAYOUT_NAME.sub("", names))} if names else set()
         starts = tag in ("article", "main") or role == "main"
-        self.region = (parent.region if parent else "") or (tag if tag in ("article", "main") else "main" if role == "main" else "")
-        if parent and parent.region == "main" and tag == "article":
-            self.region = "article"
+        self.region = "main" if starts and tag != "article" else (parent.region if parent else "") or (tag if starts else "")
         named_header = "header" in words and not starts and tag not in ("html", "body")
         self.noise = bool(parent and parent.noise) or tag in NOISE or role in NOISE_ROLES or hidden or tag == "header" and not self.region
         # Names can mislead: a wrapper may be called after the sidebar that it
@@ -106,10 +104,11 @@ class Element:
         self.path = xxhash.xxh3_64_intdigest(f"{tag} {names}", parent.path if parent else 0)
 
 
-def page_blocks(page: str) -> list[tuple[str, int, str]]:
-    """Text blocks of a page in order, as ``(region, path, text)``, without
-    those in elements that declare themselves as something else. ``region``
-    is article, main or empty; ``path`` stands for the block's branch.
+def page_blocks(page: str) -> list[tuple[Element, int, str]]:
+    """Text blocks of a page in order, as ``(element, path, text)``, without
+    those in elements that declare themselves as something else. The region of
+    ``element`` is main, article (outside of main) or empty; ``path`` stands
+    for the block's branch.
 
     An element that only its class or id calls something else still counts if
     it holds the page's main part, or the article with the most text."""
@@ -175,7 +174,7 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
     return _undoubted(found)
 
 
-def _undoubted(found: list[tuple[Element, int, str]]) -> list[tuple[str, int, str]]:
+def _undoubted(found: list[tuple[Element, int, str]]) -> list[tuple[Element, int, str]]:
     if any(e.doubts for e, _, _ in found):
         sizes: dict[tuple[Element | None, tuple[Element, ...]], int] = {}
         for e, _, text in found:
@@ -185,16 +184,35 @@ def _undoubted(found: list[tuple[Element, int, str]]) -> list[tuple[str, int, st
         if sizes:
             cleared.update(max(sizes, key=sizes.__getitem__)[1])
         found = [x for x in found if cleared.issuperset(x[0].doubts)]
-    return [(e.region, path, text) for e, path, text in found]
+    return found
 
 
 def main_blocks(page: str) -> list[tuple[int, str]]:
-    """``(path, text)`` of the blocks in the page's article, else in its main
-    part, else of all."""
+    """``(path, text)`` of the blocks in the page's main part, articles in it
+    included, else in its articles, else of all.
+
+    Teasers are marked up as articles too. So the main part gives way only to
+    a longer article outside of it, which joins it, and articles stand alone
+    only if one of them is longer than all text around them.
+    """
     blocks = page_blocks(page)
-    regions = {region for region, _, _ in blocks}
-    chosen = "article" if "article" in regions else "main" if "main" in regions else ""
-    return [(path, text) for region, path, text in blocks if region == chosen or not chosen]
+    main = around = 0
+    articles: dict[Element | None, int] = {}
+    for e, _, text in blocks:
+        if e.region == "main":
+            main += len(text)
+        elif e.region:
+            articles[e.start[0]] = articles.get(e.start[0], 0) + len(text)
+        else:
+            around += len(text)
+    longest = max(articles.values(), default=0)
+    if main and main >= longest:
+        chosen = {"main"}
+    elif main or longest > around:
+        chosen = {"main", "article"}
+    else:
+        chosen = {"main", "article", ""}
+    return [(path, text) for e, path, text in blocks if e.region in chosen]
 
 
 def _signed(x: int) -> int:

@@ -51,6 +51,16 @@ def test_wrappers_named_after_their_sidebar_keep_the_article(wrapper, tag):
     assert [text for _, text in page_text.main_blocks(page)] == ["Title", "The story."]
 
 
+def test_teasers_marked_up_as_articles_do_not_replace_the_main_text():
+    story, teasers = "<h1>Title</h1><p>A story longer than any teaser.</p>", "<article>Read this</article><article>And that</article>"
+    found = lambda page: [text for _, text in page_text.main_blocks(page)]
+    told = ["Title", "A story longer than any teaser."]
+    assert found(f"<div>Top</div><main>{story}</main><section>{teasers}</section>") == told
+    assert found(f"<div>Top</div><main>{story}{teasers}</main>") == [*told, "Read this", "And that"]
+    assert found(f"<div>{story}</div>{teasers}") == [*told, "Read this", "And that"]
+    assert found(f"<div>Top</div><article>{story}</article>{teasers}") == [*told, "Read this", "And that"]
+
+
 def test_site_style_tree_finds_unmarked_boilerplate(spark):
     page = lambda i: f"<div><div>Home News Sport</div><div><p>Story {i} begins.</p><p>It ends after {i} lines.</p></div><div>All rights kept</div></div>"
     rows = [(i, f"https://site.example/{i}", page(i)) for i in range(30)] + [(90, "https://lone.example/", page(90)), (91, None, None), (92, "x", "plain < text"), (93, "https://site.example/x", "<p>cut <a hre")]
