@@ -17,7 +17,7 @@ from people_profiler.llm.storage import stored
 from people_profiler.operators.ranking import ordinal
 from people_profiler.runtime import maybe_broadcast
 
-SIGN_LANES = 128  # modulo 2**16
+SIGN_LANES = 128  # modulo 2**32, so that no text's sum of signs wraps
 EXACT_LANES = 4  # modulo 2**40
 PAIR = 0x0000000100000001
 # Documents that meet in one window.
@@ -50,7 +50,7 @@ def fingerprinted(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
         *[F.sum(f"exact{i}").alias(f"exact{i}") for i in range(EXACT_LANES)],
         *[s.alias(f"ones{i}") for i, s in enumerate(ones)],
     )
-    signs = lambda ones: F.pmod(ones * 2 - F.col("n"), F.lit(2**16))
+    signs = lambda ones: F.pmod(ones * 2 - F.col("n"), F.lit(2**32))
     halves = [F.col(f"ones{i}").bitwiseAND(F.lit(2**32 - 1)) for i in range(64)] + [
         F.shiftrightunsigned(f"ones{i}", 32) for i in range(64)
     ]
@@ -64,7 +64,7 @@ def fingerprinted(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
 
 
 def _modulus(lane: Column) -> Column:
-    return F.when(lane < SIGN_LANES, F.lit(2**16)).otherwise(F.lit(2**40))
+    return F.when(lane < SIGN_LANES, F.lit(2**32)).otherwise(F.lit(2**40))
 
 
 def inserted(lanes: Column, paragraph: Column) -> Column:
@@ -81,7 +81,7 @@ def deleted(lanes: Column, paragraph: Column) -> Column:
 
 def fingerprint_text(lanes: Column) -> Column:
     """Fixed-width hexadecimal form."""
-    digits = F.transform(lanes, lambda x, i: F.lpad(F.hex(x), F.when(i < SIGN_LANES, 4).otherwise(10), F.lit("0")))
+    digits = F.transform(lanes, lambda x, i: F.lpad(F.hex(x), F.when(i < SIGN_LANES, 8).otherwise(10), F.lit("0")))
     return F.lower(F.array_join(digits, ""))
 
 
@@ -89,7 +89,7 @@ def likeness(a: Column, b: Column) -> Column:
     """How alike two texts are, 0 to 1, by the cosine of their sign lanes.
     Equal fingerprints give 1."""
     signed = lambda lanes: F.transform(
-        F.slice(lanes, 1, SIGN_LANES), lambda x: F.when(x >= 2**15, x - 2**16).otherwise(x).cast("double")
+        F.slice(lanes, 1, SIGN_LANES), lambda x: F.when(x >= 2**31, x - 2**32).otherwise(x).cast("double")
     )
     dot = lambda x, y: F.reduce(F.zip_with(signed(x), signed(y), lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
     lengths = F.sqrt(dot(a, a) * dot(b, b))

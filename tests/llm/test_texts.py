@@ -158,6 +158,15 @@ def test_fingerprints(docs, empty):
     assert fingerprints.compare_with_next(empty).count() == 0
 
 
+def test_long_repetitive_texts_stay_alike(spark):
+    rows = [(1, "word " * 40_000), (2, "other text " * 8_000), (3, "\n" * 40_000), (4, "x")]
+    found = {r.doc_id: r for r in fingerprints.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].near_edited > 0.9 and found[3].near_edited > 0.9
+    assert max(found[1].lanes[: fingerprints.SIGN_LANES]) >= 2**31
+    widths = spark.createDataFrame([found[1], found[4]]).select(F.length(fingerprints.fingerprint_text(F.col("lanes")))).collect()
+    assert len(set(widths)) == 1
+
+
 def test_fingerprints_follow_inserted_and_deleted_paragraphs(spark):
     texts = [(1, "one two\nthree four five"), (2, "three four five\none two"), (3, "one two"), (4, "three four five")]
     df = spark.createDataFrame(texts, "k long, text string")
