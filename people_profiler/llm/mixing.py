@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from people_profiler.llm.storage import stored
 from people_profiler.operators.ranking import running_total
-from people_profiler.runtime import maybe_broadcast
+from people_profiler.runtime import maybe_broadcast, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -180,10 +180,14 @@ def mix(
     )
 
 
-def mixture(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def mixture(docs: DataFrame, mixed: DataFrame, shard_depth: int = 4) -> DataFrame:
     """The rows of ``docs`` as often as ``mixed`` takes them, whole, with
     their own columns. A copy of which less than half is taken is left out.
     Equal rows are written as one document taken as often as all of them.
+
+    Rows are dealt out to the ``2 ** shard_depth`` shards of ``mixed`` and
+    ordered by place. Each shard is a run of as many partitions, so that large
+    shards are written by several tasks; no partition holds rows of two shards.
     """
     taken = (
         mixed.select("doc_id", "version", F.explode("copies").alias("copy"), "size")
@@ -195,4 +199,13 @@ def mixture(docs: DataFrame, mixed: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_id"),
         F.xxhash64("text").alias("_version"),
     ).dropDuplicates(["_id", "_version"])
-    return rows.join(taken, ["_id", "_version"]).select("_doc.*")
+    shards = 2**shard_depth
+    slices = math.ceil(shuffle_partitions(docs.sparkSession) / shards)
+    # Places are hashes, spread evenly over all longs.
+    part = F.floor((F.shiftright("copy.place", 32) + 2**31) * slices / 2**32)
+    return (
+        rows.join(taken, ["_id", "_version"])
+        .repartitionById(shards * slices, (F.col("copy.shard") * slices + part).cast("int"))
+        .sortWithinPartitions("copy.place", "_id", "_version")
+        .select("_doc.*")
+    )

@@ -204,6 +204,22 @@ def test_mix_meets_targets(docs, empty):
     assert sorted(map(str, again.collect())) == sorted(map(str, mixing.mix(docs).select("doc_id", "taken").collect()))
 
 
+def test_mixture_is_written_by_shard_and_place(spark):
+    rows = [(i, f"text {i} " * 5, "ab"[i % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, shard_depth=2).cache()
+    expected = defaultdict(list)
+    for r in mixed.collect():
+        for c in r.copies:
+            if c.words * 2 >= r["size"]:
+                expected[c.shard].append((c.place, r.doc_id))
+    found = defaultdict(list)
+    for r in mixing.mixture(docs, mixed, shard_depth=2).select("doc_id", F.spark_partition_id().alias("part")).collect():
+        found[r.part // 2].append(r.doc_id)  # 8 partitions for 4 shards
+    assert len(found) == 4
+    assert found == {shard: [doc_id for _, doc_id in sorted(places)] for shard, places in expected.items()}
+
+
 def test_splitting_tree_deals_every_block_once(spark):
     blocks = spark.createDataFrame([(1, 100), (2, 0), (3, 29)], "source_no int, blocks long")
     counts = [r.counts for r in mixing.split_blocks(blocks, 3, seed=1).collect()]
