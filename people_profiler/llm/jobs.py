@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from people_profiler.llm import archives, fingerprints, lines, mixing, near_duplicates, packing, page_text, quality
-from people_profiler.llm import token_counts, vectors
+from people_profiler.llm import archives, fingerprints, licenses, lines, mixing, near_duplicates, packing, page_text
+from people_profiler.llm import quality, token_counts, vectors, whitening
 from people_profiler.llm.tokens import tokenizer_path
 from people_profiler.runtime import fresh_dir
 from people_profiler.sources.tables import read_table
@@ -82,3 +82,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document go into the mix of sources."""
     return mixing.mix(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 largest components of every vector, each with variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
