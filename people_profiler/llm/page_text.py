@@ -5,7 +5,9 @@ For every branch of it Spark counts on how many different pages it occurs, how
 its presentation varies and on how many pages it holds the same text. Branches
 that look and read alike on most pages carry little information and are
 removed from each page, together with elements that declare themselves as
-menus, notices, forms and the like.
+menus, notices, forms and the like. Inside a declared article only whole lists,
+tables and sections can be removed that way, since headings and closing lines
+of real articles recur too.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from people_profiler.llm.storage import stored
-from people_profiler.runtime import maybe_broadcast
+from people_profiler.runtime import BROADCAST_ROW_LIMIT
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
@@ -41,10 +43,12 @@ BLOCKS = frozenset(
     "table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# What an article can lose as a whole if the site repeats it.
+CONTAINERS = frozenset("div section ul ol dl table".split())
 # Elements, roles and words in class names or ids that mark what is not text.
 NOISE = frozenset(
-    "nav footer aside form script style noscript template iframe button select textarea svg math dialog head menu "
-    "object canvas audio video title".split()
+    "nav footer aside form script style noscript template iframe button select textarea svg dialog head menu "
+    "object canvas audio video title annotation annotation-xml".split()
 )
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar toolbar".split())
 NOISE_WORDS = frozenset(
@@ -58,12 +62,12 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = frozenset("ul ol dl table div article section main body html td th aside nav footer header form blockquote".split())
 
 # A branch text goes if its importance is below this, on hosts with enough pages:
-# if four fifths of the pages hold it, or nine tenths where presentation varies.
-LEAST_IMPORTANCE, ENOUGH_PAGES, CONTENT_WEIGHT = 0.2, 8, 0.9
+# if four fifths of the pages hold it, or more where presentation varies.
+LEAST_IMPORTANCE, ENOUGH_PAGES, CONTENT_WEIGHT = 0.6, 8, 0.9
 
 
 class Element:
-    __slots__ = ("doubts", "heading_only", "noise", "path", "region", "start", "tag")
+    __slots__ = ("containers", "doubts", "heading_only", "named", "noise", "path", "region", "start", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag = tag
@@ -93,36 +97,43 @@ class Element:
             doubtful = bool(words & {"comment", "ad", "promo", "related"})
         else:
             doubtful = bool(words & NOISE_WORDS) or named_header and not self.region
-        if doubtful and tag not in BLOCKS:
-            self.noise, doubtful = True, False
+        # Words of a sentence can be named like anything.
+        self.named = bool(parent and parent.named and tag not in BLOCKS) or doubtful and tag not in BLOCKS
+        doubtful = doubtful and tag in BLOCKS
         around = parent.doubts if parent else ()
         self.doubts = (*around, self) if doubtful else around
         # The innermost article or main part, with the doubts around it.
         self.start = (self, around) if starts else parent.start if parent else (None, ())
+        outer = parent.containers if parent and not starts else ()
+        self.containers = (*outer, self) if tag in CONTAINERS and not starts else outer
         # A header inside the article holds its title, but also bylines and tools.
         self.heading_only = bool(parent and parent.heading_only and not starts) or tag == "header" or named_header
         self.path = xxhash.xxh3_64_intdigest(f"{tag} {names}", parent.path if parent else 0)
 
 
-def page_blocks(page: str) -> list[tuple[Element, int, str]]:
-    """Text blocks of a page in order, as ``(element, path, text)``, without
+def page_blocks(page: str) -> list[tuple[Element, Element, str]]:
+    """Text blocks of a page in order, as ``(element, block, text)``, without
     those in elements that declare themselves as something else. The region of
-    ``element`` is main, article (outside of main) or empty; ``path`` stands
-    for the block's branch.
+    ``element`` is main, article (outside of main) or empty; ``block`` is the
+    block element around the text.
 
     An element that only its class or id calls something else still counts if
-    it holds the page's main part, or the article with the most text."""
-    found: list[tuple[Element, int, str]] = []
+    it holds the page's main part, or the article with the most text. Inline
+    elements named so count if other words stand next to them."""
+    found: list[tuple[Element, Element, str]] = []
     stack = [Element("html", "", None)]
     pieces: list[str] = []
+    plain = False
     at, size = 0, len(page)
 
     def flush() -> None:
+        nonlocal plain
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
-            if text:
-                found.append((holder, block.path, text))
+            if text and plain:
+                found.append((holder, block, text))
+            plain = False
 
     block = holder = stack[-1]
     while at < size:
@@ -134,6 +145,7 @@ def page_blocks(page: str) -> list[tuple[Element, int, str]]:
                 flush()
                 holder = top
             pieces.append(page[at:end])
+            plain = plain or not top.named and not page[at:end].isspace()
         if not m:
             break
         at = m.end()
@@ -174,7 +186,7 @@ def page_blocks(page: str) -> list[tuple[Element, int, str]]:
     return _undoubted(found)
 
 
-def _undoubted(found: list[tuple[Element, int, str]]) -> list[tuple[Element, int, str]]:
+def _undoubted(found: list[tuple[Element, Element, str]]) -> list[tuple[Element, Element, str]]:
     if any(e.doubts for e, _, _ in found):
         sizes: dict[tuple[Element | None, tuple[Element, ...]], int] = {}
         for e, _, text in found:
@@ -187,9 +199,12 @@ def _undoubted(found: list[tuple[Element, int, str]]) -> list[tuple[Element, int
     return found
 
 
-def main_blocks(page: str) -> list[tuple[int, str]]:
-    """``(path, text)`` of the blocks in the page's main part, articles in it
-    included, else in its articles, else of all.
+def main_blocks(page: str) -> list[tuple[list[tuple[int, int]], str]]:
+    """``(branches, text)`` of the blocks in the page's main part, articles in
+    it included, else in its articles, else of all. ``branches`` has the path
+    and a key of the whole text of every branch that the block can go with:
+    the containers of several blocks around it, and outside of main parts and
+    articles the block itself.
 
     Teasers are marked up as articles too. So the main part gives way only to
     a longer article outside of it, which joins it, and articles stand alone
@@ -212,7 +227,21 @@ def main_blocks(page: str) -> list[tuple[int, str]]:
         chosen = {"main", "article"}
     else:
         chosen = {"main", "article", ""}
-    return [(path, text) for e, path, text in blocks if e.region in chosen]
+    blocks = [b for b in blocks if b[0].region in chosen]
+    held: dict[Element, list[str]] = {}
+    for _, block, text in blocks:
+        for container in block.containers:
+            held.setdefault(container, []).append(text)
+    # A container's own text and all text in it are different branches.
+    whole = {c: (_signed(c.path ^ 1), _key(c.path ^ 1, "\n".join(texts))) for c, texts in held.items() if len(texts) > 1}
+    return [
+        (
+            [whole[c] for c in block.containers if c in whole]
+            + ([] if e.region else [(_signed(block.path), _key(block.path, text))]),
+            text,
+        )
+        for e, block, text in blocks
+    ]
 
 
 def _signed(x: int) -> int:
@@ -224,16 +253,15 @@ def _key(path: int, text: str) -> int:
 
 
 def common_branches(pages: DataFrame) -> DataFrame:
-    """The site style trees' unimportant texts: ``host, common``, with the
-    keys of texts that are to go from the host's pages.
+    """The site style trees' unimportant texts: ``host, key`` of those that
+    are to go from the host's pages.
 
     Pages of a host that read the same count as one, so copies of an article
-    do not make it common. On a branch found on m pages, a text held by k of
-    them has the content importance ``1 - k / m``; the presentation importance
-    is ``1 - 1 / e ** H`` with the entropy H of how many blocks the branch has
-    per page. Neither moves with the size of the host. The weighted sum
-    decides. An unimportant text is on most of the branch's pages, so a branch
-    has no more of them than a page has blocks on it, or few more.
+    do not make it common. For a text on most of a branch's pages, H is the
+    entropy of whether a page holds it, and ``e ** H - 1`` its content
+    importance: 0 if all do, 1 if half do. The presentation importance is
+    ``1 - 1 / e ** H`` with the entropy H of how many texts the branch has per
+    page. Neither moves with the size of the host. The weighted sum decides.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,10 +270,11 @@ def common_branches(pages: DataFrame) -> DataFrame:
             for page in batch.column(1):
                 blocks = main_blocks(page.as_py() or "")
                 per_path: dict[int, set[int]] = {}
-                for path, text in blocks:
-                    per_path.setdefault(path, set()).add(_key(path, text))
+                for nodes, _ in blocks:
+                    for path, key in nodes:
+                        per_path.setdefault(path, set()).add(key)
                 contents.append(_key(0, "\n".join(text for _, text in blocks)))
-                branches.append([(_signed(path), len(keys), key) for path, keys in sorted(per_path.items()) for key in sorted(keys)])
+                branches.append([(path, len(keys), key) for path, keys in sorted(per_path.items()) for key in sorted(keys)])
             fields = pa.struct([("path", pa.int64()), ("style", pa.int64()), ("key", pa.int64())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(contents, pa.int64()), pa.array(branches, pa.list_(fields))],
@@ -267,15 +296,16 @@ def common_branches(pages: DataFrame) -> DataFrame:
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n")
     ).where(F.col("pages") >= ENOUGH_PAGES)
     presentation = 1 - F.exp(F.col("n_log_n") / F.col("pages")) / F.col("pages")
-    content = 1 - F.col("k") / F.col("pages")
+    share = F.col("k") / F.col("pages")
+    content = F.exp(-share * F.log(share) - F.when(share < 1, (1 - share) * F.log(1 - share)).otherwise(0)) - 1
     return (
         texts.groupBy("host", "path", "key")
         .agg(F.sum("n").alias("k"))
         .where("k > 1")
         .join(branches, ["host", "path"])
+        .where(share > 0.5)
         .where((1 - CONTENT_WEIGHT) * presentation + CONTENT_WEIGHT * content < LEAST_IMPORTANCE)
-        .groupBy("host")
-        .agg(F.collect_list("key").alias("common"))
+        .select("host", "key")
     )
 
 
@@ -294,21 +324,24 @@ def extract_text(pages: DataFrame) -> DataFrame:
         F.nullif(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit("")).alias("host"),
         "html",
     )
-    common = stored(common_branches(rows), "common-branches")
+    keys = stored(common_branches(rows), "common-branches")
+    common = keys.groupBy("host").agg(F.collect_list("key").alias("common"))
+    if keys.count() <= BROADCAST_ROW_LIMIT:
+        common = F.broadcast(common)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for page, gone in zip(batch.column(2), batch.column(3), strict=True):
                 known = set(gone.as_py() or ())
-                texts.append("\n".join(t for path, t in main_blocks(page.as_py() or "") if not known or _key(path, t) not in known))
+                texts.append("\n".join(t for nodes, t in main_blocks(page.as_py() or "") if known.isdisjoint(key for _, key in nodes)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
     return (
-        rows.join(maybe_broadcast(common), "host", "left")
+        rows.join(common, "host", "left")
         .select("page_id", "url", "html", "common")
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
     )

@@ -185,8 +185,8 @@ def largest_products(vectors: DataFrame, k: int = 5, every: int = 50, scale: flo
     whole = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("values")).where(
         F.col("vec_id").isNotNull() & (F.size("values") > 0) & F.forall("values", usable)
     )
-    # The floor as a double, exact at any size.
-    floors = F.transform("values", lambda x: x - F.pmod(x, F.lit(1.0)))
+    # From 2**53 on, doubles are whole numbers.
+    floors = F.transform("values", lambda x: F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x))
     blocks = stored(blocks_by_length(whole.select("vec_id", floors.alias("values"))), "vector-blocks")
     queries = stored(query_blocks(blocks, every), "query-blocks").select(
         "width", F.xxhash64("rows").alias("query_block"), *[F.col(c).alias(f"q_{c}") for c in ("ids", "rows", "data")]

@@ -82,10 +82,29 @@ def test_copies_and_large_hosts_keep_their_articles(spark):
     assert found[1001] == "Story 1001.\nAn old tale."
 
 
+@pytest.mark.parametrize("pages", [5, 20])
+def test_recurring_parts_of_articles_stay_whatever_the_host_size(spark, pages):
+    share = "<div><p>Print this</p><p>Save this</p></div>"
+    page = lambda i: f"""<article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>{i} eggs<li>Salt</ul><h2>Method</h2><p>Stir {i} times.</p>
+<div><p>Serve hot.</p></div>{share if pages > 5 else ""}</article>"""
+    rows = [(i, f"https://dishes.example/{i}", page(i), "x", "y") for i in range(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, host string, common string")).collect()
+    for r in found:
+        i = r.page_id
+        assert r.text == f"Dish {i}\nIngredients\n{i} eggs\nSalt\nMethod\nStir {i} times.\nServe hot."
+
+
+def test_formulas_and_words_of_a_sentence_stay():
+    found = lambda page: [text for _, text in page_text.main_blocks(page)]
+    assert found('<p>Let <math><mi>x</mi><annotation encoding="tex">x</annotation></math> be prime') == ["Let x be prime"]
+    assert found('<p>See the <span class="menu">menu</span> below</p><p><span class="share">Share</span> </p>') == ["See the menu below"]
+
+
 @pytest.mark.parametrize("spread", [0.01, 1.0, 1e9])
 def test_largest_products_equal_brute_force(spark, spread):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6) * spread * (1 + i % 7)]) for i in range(400)]
+    rows += [(600 + i, [-1e-20 if j == i else 0.5 * spread for j in range(6)]) for i in range(6)]
     rows += [(7, rows[7][1]), (1000, rows[0][1]), (401, None), (402, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (450, [float("nan")] * 6), (None, rows[0][1]), (500, [1.0, 2.0]), (550, [])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     usable = [(i, [int(np.floor(256 * x)) for x in v]) for i, v in rows if i is not None and v and all(x is not None and np.isfinite(x) for x in v)]
