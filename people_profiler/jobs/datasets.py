@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from people_profiler.plans import lines as line_plans
-from people_profiler.runtime import fresh_dir
+from people_profiler.runtime import freeze, fresh_dir
 from people_profiler.schema import PERSON_FIELDS
-from people_profiler.sources import csv_export, forms, scans, topics
+from people_profiler.sources import csv_export, forms, inferred, scans, topics
 from people_profiler.sources.tables import read_table
 
 
@@ -80,12 +80,25 @@ def typed_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scans.typed(fixed(spark, tables_dir))
 
 
+def inferred_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns and types that each dataset's own lines have."""
+    return inferred.infer_schemas(stored_lines(spark, tables_dir)).drop("shape")
+
+
 def scan_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the stored lines as JSON-lines text and read them back with a
-    schema inferred from every line; the dataset name comes from the folder."""
-    text_root = fresh_dir(spark, "text")
-    scans.write_text_view(stored_lines(spark, tables_dir), text_root)
-    return scans.read_inferred(spark, text_root)
+    """Every record of every dataset as JSON under the dataset's own schema."""
+    stored = freeze(stored_lines(spark, tables_dir).select("topic", "value"))
+    out = fresh_dir(spark, "records")
+    inferred.write_records(stored, inferred.dataset_shapes(inferred.infer_schemas(stored)), out)
+    return spark.read.text(out).select("topic", F.col("value").alias("record"))
+
+
+def export_inferred_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each dataset as gzip CSV under its own schema and read the files back."""
+    stored = freeze(stored_lines(spark, tables_dir).select("topic", "value"))
+    out = fresh_dir(spark, "inferred-export")
+    inferred.write_csv(stored, inferred.dataset_shapes(inferred.infer_schemas(stored)), out)
+    return inferred.read_csv(spark, out)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """SQL request jobs over ``sql_requests``, ``uploads`` and ``upload_lines``.
 
-The datasets are materialised once per job as JSON-lines text (one folder
-per dataset) so that each request reads its dataset with an inferred schema.
+The datasets are written once per job, one folder each, so that each request
+reads its dataset under the schema that its own lines have.
 """
 
 from __future__ import annotations
@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from people_profiler.jobs.datasets import stored_lines
 from people_profiler.plans import sql_families, sql_requests
-from people_profiler.runtime import fresh_dir
-from people_profiler.sources import scans, topics
+from people_profiler.runtime import freeze, fresh_dir
+from people_profiler.sources import topics
 from people_profiler.sources.tables import read_table
 
 
-def _prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, str]:
+def _prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, sql_requests.Datasets]:
     requests = read_table(spark, tables_dir, "sql_requests")
-    stored = stored_lines(spark, tables_dir)
-    text_root = fresh_dir(spark, "text")
-    scans.write_text_view(stored, text_root)
-    return requests, sql_request_validation(spark, tables_dir), text_root
+    validated = sql_request_validation(spark, tables_dir)
+    asked = validated.where("accepted AND dataset_exists").select("topic").distinct()
+    stored = freeze(stored_lines(spark, tables_dir).select("topic", "value").join(asked, "topic", "left_semi"))
+    return requests, validated, sql_requests.store_datasets(stored, fresh_dir(spark, "records"))
 
 
 def sql_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,23 +30,23 @@ def sql_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sql_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests, validated, text_root = _prepared(spark, tables_dir)
-    return sql_requests.run_requests(spark, requests, validated, text_root)
+    requests, validated, datasets = _prepared(spark, tables_dir)
+    return sql_requests.run_requests(spark, requests, validated, datasets)
 
 
 def sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests, validated, text_root = _prepared(spark, tables_dir)
-    return sql_requests.preview_requests(spark, requests, validated, text_root)
+    requests, validated, datasets = _prepared(spark, tables_dir)
+    return sql_requests.preview_requests(spark, requests, validated, datasets)
 
 
 def sql_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests, validated, text_root = _prepared(spark, tables_dir)
-    return sql_requests.result_rows(spark, requests, validated, text_root)
+    requests, validated, datasets = _prepared(spark, tables_dir)
+    return sql_requests.result_rows(spark, requests, validated, datasets)
 
 
 def export_query_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests, validated, text_root = _prepared(spark, tables_dir)
-    return sql_requests.export_requests(spark, requests, validated, text_root, fresh_dir(spark, "query-export"))
+    requests, validated, datasets = _prepared(spark, tables_dir)
+    return sql_requests.export_requests(spark, requests, validated, datasets, fresh_dir(spark, "query-export"))
 
 
 def _family(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

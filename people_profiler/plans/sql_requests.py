@@ -3,9 +3,10 @@
 A request names a dataset by owner and typed table name and carries SQL
 text. It runs only when the text passes two checks (it starts with
 ``select`` and names ``data`` as a whole word) and the dataset has stored
-lines. The dataset is read with a schema inferred from all its lines and
+lines. The dataset is read under the schema its own lines have and
 bound under the name ``data`` through a CTE over a per-call temporary view,
-so concurrent requests never see each other's rows.
+so concurrent requests never see each other's rows. Column names can be written
+in any case, unless the dataset has two that differ only by case.
 
 The checks are not a sandbox: an accepted query can still read any table
 or file the session can reach (for example ``SELECT * FROM parquet.`/path`
@@ -20,16 +21,19 @@ SQL text is inherently a driver-side step, one ``spark.sql`` call per text.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 
+from py4j.java_gateway import is_instance_of
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from people_profiler.functions.names import topic_name
 from people_profiler.functions.sql_text import names_data, starts_select
-from people_profiler.runtime import fresh_dir, run_concurrently
-from people_profiler.sources import csv_export, scans
+from people_profiler.runtime import freeze, fresh_dir, run_concurrently
+from people_profiler.sources import csv_export, inferred
 
 PREVIEW_ROWS = 200
 
@@ -39,6 +43,8 @@ REJECT_NO_DATA = "the query must read the dataset as the table named data"
 NO_DATASET = "the dataset does not exist or has no lines"
 
 RESULT_ROWS = "result string, position long, row_json string"
+# Conditions that Spark names for failed reads, writes and its own faults.
+NOT_THE_STATEMENT = ("INTERNAL_ERROR", "FAILED_READ_FILE", "TASK_WRITE_FAILED", "WRITING_JOB_ABORTED", "_LEGACY_ERROR")
 # Statements that run side by side.
 WORKERS = 8
 
@@ -87,22 +93,51 @@ def bind_data(spark: SparkSession, dataset: DataFrame, sql_text: str) -> DataFra
         spark.catalog.dropTempView(view)
 
 
-class _Runner:
-    """Reads each dataset once (schema inference is a job) and runs texts."""
+class Datasets:
+    """Stored datasets, each with the schema of its own lines."""
 
-    def __init__(self, spark: SparkSession, text_root: str):
-        self.spark = spark
-        self.text_root = text_root
-        self.frames: dict[str, DataFrame] = {}
-
-    def dataset(self, topic: str) -> DataFrame:
-        if topic not in self.frames:
-            path = scans.topic_folder(self.spark, self.text_root, topic)
-            self.frames[topic] = scans.read_inferred(self.spark, path)
-        return self.frames[topic]
+    def __init__(self, spark: SparkSession, root: str, shapes: dict[str, str]):
+        self.root, self.shapes = root, shapes
+        self.any_case = spark
+        self.by_case = spark.newSession()
+        self.by_case.conf.set("spark.sql.caseSensitive", "true")
+        self.by_case.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
 
     def run(self, topic: str, sql_text: str) -> DataFrame:
-        return bind_data(self.spark, self.dataset(topic), sql_text)
+        """The result of a statement on a dataset."""
+        # Blank lines alone make a dataset without columns or records.
+        shape = self.shapes.get(topic, "{}")
+        names = json.loads(shape)
+        spark = self.any_case if len({n.lower() for n in names}) == len(names) else self.by_case
+        if names:
+            dataset = inferred.read_records(spark, inferred.topic_folder(spark, self.root, topic), shape)
+        else:
+            dataset = spark.createDataFrame([], T.StructType())
+        return bind_data(spark, dataset, sql_text)
+
+
+def store_datasets(stored: DataFrame, root: str) -> Datasets:
+    """Write the records of all lines (``topic, value``) below ``root``. The
+    driver keeps one schema per dataset, to plan statements with."""
+    shapes = freeze(inferred.dataset_shapes(inferred.infer_schemas(stored)))
+    inferred.write_records(stored, shapes, root)
+    return Datasets(stored.sparkSession, root, {r["topic"]: r["shape"] for r in shapes.collect()})
+
+
+def statement_error(spark: SparkSession, error: Exception) -> bool:
+    """Whether a statement itself is at fault, and not the cluster that ran it:
+    Spark names a condition for every fault of a statement or its values."""
+    if isinstance(error, (AnalysisException, csv_export.EmptyResultError)):
+        return True
+    cause = getattr(error, "_origin", None) or getattr(error, "java_exception", None)
+    throwable = spark.sparkContext._jvm.org.apache.spark.SparkThrowable
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, throwable):
+            condition = cause.getCondition() or ""
+            if condition and not condition.startswith(NOT_THE_STATEMENT):
+                return True
+        cause = cause.getCause()
+    return False
 
 
 def _runnable(validated: DataFrame, requests: DataFrame) -> DataFrame:
@@ -128,23 +163,24 @@ def as_json_rows(result: DataFrame) -> DataFrame:
 
 
 def store_results(
-    spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str
+    spark: SparkSession, requests: DataFrame, validated: DataFrame, datasets: Datasets
 ) -> tuple[DataFrame, DataFrame]:
     """Run every runnable text once and store its full result.
 
     Returns the outcomes (result, topic, sql_text, status 'ok' or 'error',
     columns, error in full) and the result rows (result, position, row_json).
     """
-    runner = _Runner(spark, text_root)
     out = fresh_dir(spark, "query-results")
 
     def run(topic: str, sql_text: str) -> tuple:
         name = hashlib.sha256(f"{topic}\n{sql_text}".encode()).hexdigest()
         try:
-            result = runner.run(topic, sql_text)
+            result = datasets.run(topic, sql_text)
             as_json_rows(result).write.parquet(f"{out}/ok/result={name}")
             return name, topic, sql_text, "ok", ",".join(result.columns), None
         except Exception as exc:  # an invalid user query is a result, not a crash
+            if not statement_error(spark, exc):
+                raise
             return name, topic, sql_text, "error", None, str(exc)
 
     texts = _distinct_texts(_runnable(validated, requests))
@@ -157,11 +193,11 @@ def store_results(
 
 
 def run_requests(
-    spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str
+    spark: SparkSession, requests: DataFrame, validated: DataFrame, datasets: Datasets
 ) -> DataFrame:
     """Per request: request_id, topic, status ('ok', 'error', 'rejected' or
     'no_dataset'), n_rows of the full result, its columns, and the error."""
-    outcomes, rows = store_results(spark, requests, validated, text_root)
+    outcomes, rows = store_results(spark, requests, validated, datasets)
     counted = rows.groupBy("result").agg(F.count("*").alias("_rows"))
     found = outcomes.join(counted, "result", "left").withColumn(
         "n_rows", F.when(F.col("status") == "ok", F.coalesce("_rows", F.lit(0)))
@@ -184,12 +220,12 @@ def run_requests(
 
 
 def preview_requests(
-    spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str
+    spark: SparkSession, requests: DataFrame, validated: DataFrame, datasets: Datasets
 ) -> DataFrame:
     """What the query page shows of each runnable request: request_id, topic,
     row_json, error. At most 200 result rows, each as JSON; a failing query has
     one row with its error."""
-    outcomes, rows = store_results(spark, requests, validated, text_root)
+    outcomes, rows = store_results(spark, requests, validated, datasets)
     place = F.row_number().over(Window.partitionBy("result").orderBy("position"))
     first = rows.withColumn("_n", place).where(F.col("_n") <= PREVIEW_ROWS).select("result", "row_json")
     shown = outcomes.join(first, "result", "left").where("row_json IS NOT NULL OR status = 'error'")
@@ -201,7 +237,7 @@ def preview_requests(
 
 
 def result_rows(
-    spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str
+    spark: SparkSession, requests: DataFrame, validated: DataFrame, datasets: Datasets
 ) -> DataFrame:
     """All result rows of all runnable requests: request_id, failed,
     result_row, error.
@@ -209,7 +245,7 @@ def result_rows(
     Requests with the same dataset and text share one result, listed under the
     smallest request_id. An empty result has no row, a failing query has one
     with its error."""
-    outcomes, rows = store_results(spark, requests, validated, text_root)
+    outcomes, rows = store_results(spark, requests, validated, datasets)
     owners = _runnable(validated, requests).groupBy("topic", "sql_text").agg(F.min("request_id").alias("request_id"))
     owned = outcomes.join(owners, ["topic", "sql_text"])
     good = owned.select("result", "request_id").join(rows, "result")
@@ -221,22 +257,23 @@ def result_rows(
 
 
 def export_requests(
-    spark: SparkSession, requests: DataFrame, validated: DataFrame, text_root: str, out_root: str
+    spark: SparkSession, requests: DataFrame, validated: DataFrame, datasets: Datasets, out_root: str
 ) -> DataFrame:
     """Write the full result of every runnable download request as gzip CSV
     under ``out_root/request_id=<id>``: request_id, topic, status, n_rows,
     error. An empty result is an error and writes nothing."""
     runnable = _runnable(validated, requests).where("download")
-    runner = _Runner(spark, text_root)
 
     def export(request_id: int, topic: str, sql_text: str) -> tuple:
         target = f"{out_root.rstrip('/')}/request_id={request_id}"
         try:
-            csv_export.write_csv(runner.run(topic, sql_text), target)
+            csv_export.write_csv(datasets.run(topic, sql_text), target)
             return request_id, topic, "ok", csv_export.count_csv_records(spark, target), None
         except csv_export.EmptyResultError as exc:
             return request_id, topic, "empty", 0, str(exc)
         except Exception as exc:  # an invalid user query exports nothing
+            if not statement_error(spark, exc):
+                raise
             return request_id, topic, "error", None, str(exc)
 
     wanted = runnable.select("request_id", "topic", "sql_text").orderBy("request_id").collect()

@@ -226,22 +226,6 @@ def test_message_frame_with_binary_value(spark):
     assert all(rows[1][f] is None for f in PERSON_FIELDS)
 
 
-def test_inferred_schema_reading(spark, scratch):
-    stored = spark.createDataFrame(
-        [("t", '{"age":30,"x":{"k":1}}'), ("t", '{"age":"31"}'), ("t", "{bad"), ("t", ""), ("t", '[{"age":1},{"age":2}]')],
-        "topic string, value string",
-    )
-    root = f"{scratch}/text"
-    scans.write_text_view(stored, root)
-    df = scans.read_inferred(spark, scans.topic_folder(spark, root, "t"))
-    assert df.columns == sorted(df.columns)
-    assert dict(df.dtypes)["age"] == "string" and dict(df.dtypes)["x"].startswith("struct")
-    rows = df.collect()
-    assert len(rows) == 5
-    assert sum(r["_corrupt_record"] is not None for r in rows) == 1
-    assert sorted(r["age"] for r in rows if r["age"] is not None) == ["1", "2", "30", "31"]
-
-
 def test_single_dataset_export_refuses_an_empty_dataset(spark, scratch):
     cols = "topic string, position long, " + ", ".join(f"{f} string" for f in PERSON_FIELDS)
     fixed = spark.createDataFrame([("t", 0, *["x"] * 16)], cols)

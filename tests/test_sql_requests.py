@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 
 import pytest
 
 from people_profiler.plans import sql_families, sql_requests
-from people_profiler.sources import csv_export, scans
+from people_profiler.sources import csv_export
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -19,8 +20,7 @@ def setup(spark, scratch):
         [("7_people", '{"age":30,"gender":"F"}'), ("7_people", '{"age":"41","gender":"M"}'), ("7_people", "")],
         "topic string, value string",
     )
-    text_root = f"{scratch}/text"
-    scans.write_text_view(stored, text_root)
+    datasets = sql_requests.store_datasets(stored, f"{scratch}/records")
     requests = spark.createDataFrame(
         [
             (1, 7, "People", "SELECT gender, count(*) AS n FROM data GROUP BY gender", True, T0),
@@ -35,12 +35,12 @@ def setup(spark, scratch):
         "request_id long, owner_id long, table_name string, sql_text string, download boolean, submitted_at timestamp",
     )
     validated = sql_requests.validate(requests, stored.select("topic"))
-    return requests, validated, text_root
+    return requests, validated, datasets
 
 
 def test_outcomes_per_request(spark, setup):
-    requests, validated, text_root = setup
-    got = {r["request_id"]: r for r in sql_requests.run_requests(spark, requests, validated, text_root).collect()}
+    requests, validated, datasets = setup
+    got = {r["request_id"]: r for r in sql_requests.run_requests(spark, requests, validated, datasets).collect()}
     assert got[1]["status"] == "ok" and got[1]["n_rows"] == 2
     assert got[2]["status"] == "rejected" and got[2]["error"] == sql_requests.REJECT_NOT_SELECT
     assert got[3]["status"] == "rejected" and got[3]["error"] == sql_requests.REJECT_NO_DATA
@@ -60,13 +60,39 @@ def test_result_rows_in_full(spark, setup):
     assert {r["request_id"] for r in rows} == {1, 5, 7}
 
 
+def test_columns_by_case_and_damaged_lines(spark, scratch):
+    """Lines made up to be read wrongly by a lenient reader."""
+    lines = ['{"age":1}', '{"Age":2}', "{'age':3}", '{"age":4} junk', '{"age":\r5}', "", '[{"age":6},{"age":7}]']
+    stored = spark.createDataFrame([("1_d", x) for x in lines], "topic string, value string")
+    datasets = sql_requests.store_datasets(stored, f"{scratch}/records")
+    found = [tuple(r) for r in datasets.run("1_d", "SELECT age, Age, _corrupt_record FROM data").collect()]
+    assert sorted(found, key=str) == sorted(
+        [(1, None, None), (None, 2, None), (None, None, lines[2]), (None, None, lines[3]), (5, None, None), (6, None, None), (7, None, None)], key=str
+    )
+
+
+def test_only_faults_of_the_statement_are_results(spark, scratch):
+    stored = spark.createDataFrame([("1_d", '{"a":1}')], "topic string, value string")
+    datasets = sql_requests.store_datasets(stored, f"{scratch}/records")
+    for text, at_fault in [("SELECT b FROM data", True), ("SELECT 1 / (a - 1) FROM data", True), ("SELECT raise_error('x') FROM data", True)]:
+        with pytest.raises(Exception) as caught:
+            datasets.run("1_d", text).collect()
+        assert sql_requests.statement_error(spark, caught.value) is at_fault
+    lost = datasets.run("1_d", "SELECT * FROM data")
+    for file in (pathlib.Path(scratch) / "records").rglob("*.txt"):
+        file.unlink()
+    with pytest.raises(Exception) as caught:
+        lost.collect()
+    assert not sql_requests.statement_error(spark, caught.value)
+
+
 def test_preview_and_export(spark, setup, scratch):
-    requests, validated, text_root = setup
-    preview = sql_requests.preview_requests(spark, requests, validated, text_root)
+    requests, validated, datasets = setup
+    preview = sql_requests.preview_requests(spark, requests, validated, datasets)
     shown = preview.collect()
     assert sorted(r["request_id"] for r in shown if r["row_json"]) == [1, 1, 8, 8]
     assert sorted(r["request_id"] for r in shown if r["error"]) == [5, 7]
-    exported = {r["request_id"]: r for r in sql_requests.export_requests(spark, requests, validated, text_root, f"{scratch}/out").collect()}
+    exported = {r["request_id"]: r for r in sql_requests.export_requests(spark, requests, validated, datasets, f"{scratch}/out").collect()}
     assert exported[1]["status"] == "ok" and exported[1]["n_rows"] == 2
     assert exported[6]["status"] == "empty" and exported[5]["status"] == "error"
     assert exported[7]["status"] == "error" and exported[7]["error"]
