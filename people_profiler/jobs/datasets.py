@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from people_profiler.plans import lines as line_plans
+from people_profiler.plans import people as people_plans
+from people_profiler.plans import uploads as upload_plans
 from people_profiler.runtime import freeze, fresh_dir
 from people_profiler.schema import PERSON_FIELDS
 from people_profiler.sources import csv_export, forms, inferred, scans, topics
@@ -130,3 +132,28 @@ def export_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extra_keys_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_plans.extra_keys_inventory(stored_lines(spark, tables_dir).withColumnRenamed("value", "line"))
+
+
+def _typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored lines as typed person rows, with the upload they came from."""
+    keep = ["topic", "uploaded_at", "upload_id", "line_no"]
+    lines = stored_lines(spark, tables_dir).select(*keep, F.col("value").alias("line"))
+    return scans.typed(scans.scan_fixed(lines, keep), keep)
+
+
+def consolidate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per person, from uploads and form entries."""
+    uploaded = people_plans.upload_records(_typed_lines(spark, tables_dir))
+    entered = people_plans.form_records(read_table(spark, tables_dir, "form_entries"))
+    return people_plans.consolidate(uploaded.unionByName(entered))
+
+
+def upload_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each upload shifts the make-up of its dataset."""
+    return upload_plans.upload_shift(_typed_lines(spark, tables_dir))
+
+
+def reuploaded_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each upload its owner had uploaded before."""
+    decided = topics.decide_uploads(read_table(spark, tables_dir, "uploads"))
+    return upload_plans.reuploaded_content(decided, stored_lines(spark, tables_dir))

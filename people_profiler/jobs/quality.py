@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from people_profiler.plans import people as people_plans
 from people_profiler.plans import quality
+from people_profiler.runtime import fresh_dir
 from people_profiler.sources.tables import read_table
 
 # Reference date of the birth-date check and settings of the sampling job.
@@ -15,6 +17,8 @@ AS_OF = dt.date(2025, 7, 1)
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 TOP_K = 3
+# People who must share what a released record tells.
+LEAST_GROUP = 5
 
 
 def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +83,8 @@ def sample_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     people = _people(spark, tables_dir)
     row = F.struct("_metadata.file_name", "_metadata.row_index")
     return quality.sample_people(people, SAMPLE_FRACTION, SAMPLE_SEED, row)
+
+
+def anonymised_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release person records without identifying fields or small groups."""
+    return people_plans.release(_people(spark, tables_dir), LEAST_GROUP, fresh_dir(spark, "release"))
