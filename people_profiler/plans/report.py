@@ -9,6 +9,8 @@ is an ordinary value, and values compare exactly.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from people_profiler.operators.density import kde_on_grid
 from people_profiler.operators.histograms import RANGE_OVER_20, SPREAD, round_width_histogram
 from people_profiler.operators.quantiles import MIDPOINT, BoxParts
 from people_profiler.operators.ranking import ordinal
-from people_profiler.runtime import maybe_broadcast, null_safe_join, run_concurrently
+from people_profiler.runtime import freeze, maybe_broadcast, null_safe_join, run_concurrently
 
 KEY = "dataset"
 
@@ -302,6 +304,36 @@ def report_table(
     return fn(people, geo, key, **extra) if name == "state_counts_map" else fn(people, key, **extra)
 
 
+def report_tables(people: DataFrame, geo: DataFrame, key: str = KEY) -> dict[str, DataFrame]:
+    """All report tables. The count tables are rolled up from one table of
+    counts, so the rows are aggregated once and not once for each of them."""
+    counts = freeze(
+        people.groupBy(key, "gender", "category", "occupation", "state", band_index("age").alias("band_index")).agg(
+            F.count(F.lit(1)).alias("n_people")
+        )
+    )
+    tables = distribution_tables(people, key)
+    for name in REPORT_TABLES:
+        if name in COUNT_TABLES:
+            tables[name] = report_table(name, counts, geo, key, weight="n_people")
+        elif name not in tables:
+            tables[name] = report_table(name, people, geo, key)
+    return tables
+
+
+def report_row_counts(people: DataFrame, geo: DataFrame, key: str = KEY) -> DataFrame:
+    """``key, plot_type, n_rows``: how many rows each report table has for each
+    dataset, tables without rows included."""
+    names = F.explode(F.array(*map(F.lit, REPORT_TABLES))).alias("plot_type")
+    tables = report_tables(people, geo, key)
+    found = functools.reduce(
+        DataFrame.unionAll, [tables[name].select(key, F.lit(name).alias("plot_type")) for name in REPORT_TABLES]
+    )
+    counts = found.groupBy(key, "plot_type").agg(F.count(F.lit(1)).alias("n_rows"))
+    return people.select(key).distinct().select(key, names).join(counts, [key, "plot_type"], "left").select(
+        key, "plot_type", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
+    )
+
 
 def distribution_tables(people: DataFrame, key: str = KEY) -> dict[str, DataFrame]:
     """The five tables built on rankings, sharing one ranking per (group,
