@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from people_profiler.runtime import null_safe_join
 
 
+def row_count(weight: str | None = None) -> Column:
+    """Rows of a group; with ``weight`` each row counts as that many."""
+    return F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+
+
 def count_by(
     df: DataFrame, keys: list[str], drop_null: list[str] | None = None, weight: str | None = None
 ) -> DataFrame:
@@ -19,8 +24,7 @@ def count_by(
     rows = df
     for c in drop_null or []:
         rows = rows.where(F.col(c).isNotNull())
-    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
-    return rows.groupBy(*keys).agg(n.alias("n"))
+    return rows.groupBy(*keys).agg(row_count(weight).alias("n"))
 
 
 def crosstab(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from people_profiler.functions.binning import round_width, sturges_fd_bins
+from people_profiler.operators.counts import row_count
 from people_profiler.operators.quantiles import LINEAR, quantiles
 from people_profiler.runtime import null_safe_join
 
@@ -69,11 +70,11 @@ def round_width_histogram(
     return out.select(*cols)
 
 
-def auto_bins(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def auto_bins(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """Per group: n, min, max, k equal bins and their width w (see
     :func:`sturges_fd_bins`); a group with zero range gets one bin of width 1
     centred on its value."""
-    q = quantiles(df, keys, value, {"q1": 0.25, "q3": 0.75}, LINEAR)
+    q = quantiles(df, keys, value, {"q1": 0.25, "q3": 0.75}, LINEAR, weight)
     rng = F.col("max") - F.col("min")
     k = sturges_fd_bins(F.col("n"), rng, F.col("q3") - F.col("q1"))
     return q.select(
@@ -87,14 +88,14 @@ def auto_bins(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def auto_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def auto_histogram(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """Equal-width histogram over [min, max] (last bin closed), empty bins
     included: keys, bin_index, bin_lo, bin_hi, n, plus the bin width ``w``."""
-    bins = auto_bins(df, keys, value)
+    bins = auto_bins(df, keys, value, weight)
     counted = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .agg(row_count(weight).alias("_cnt"))
     )
     number = F.col(value).cast("double")
     near = F.floor((number - F.col("origin")) / F.col("w")).cast("int")

@@ -4,7 +4,8 @@ A comparison request names a left and a right dataset. Each view is
 computed once per named dataset and then attached to every (pair_id, side)
 that names it, so a dataset compared many times is still scanned once and
 the same dataset on both sides gives identical sides. Requests come as a
-DataFrame ``pair_id, left_dataset, right_dataset``.
+DataFrame ``pair_id, left_dataset, right_dataset``. Each view also works on
+counted values: with ``weight`` a row counts as that many people.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from people_profiler.operators.counts import count_by
 from people_profiler.operators.density import kde_on_grid
 from people_profiler.operators.histograms import auto_bins, auto_histogram
 from people_profiler.operators.quantiles import LINEAR, box_stats
-from people_profiler.runtime import null_safe_join
+from people_profiler.runtime import maybe_broadcast, null_safe_join
 
 NUMERIC = ["age", "monthly_income"]
 
@@ -45,24 +46,28 @@ def _per_side(per_dataset: DataFrame, requests: DataFrame) -> DataFrame:
     return sides(requests).join(per_dataset, "dataset").drop("dataset")
 
 
-def compare_gender_counts(people: DataFrame, requests: DataFrame) -> DataFrame:
-    counts = count_by(named_people(people, requests), ["dataset", "gender"], drop_null=["gender"])
+def compare_gender_counts(people: DataFrame, requests: DataFrame, weight: str | None = None) -> DataFrame:
+    counts = count_by(named_people(people, requests), ["dataset", "gender"], drop_null=["gender"], weight=weight)
     return _per_side(counts, requests).select("pair_id", "side", "gender", "n")
 
 
-def compare_income_age_points(people: DataFrame, requests: DataFrame) -> DataFrame:
+def compare_income_age_points(people: DataFrame, requests: DataFrame, weight: str | None = None) -> DataFrame:
     counts = count_by(
         named_people(people, requests),
         ["dataset", "gender", "monthly_income", "age"],
         drop_null=["gender", "monthly_income", "age"],
+        weight=weight,
     )
     return _per_side(counts, requests).select("pair_id", "side", "gender", "monthly_income", "age", "n")
 
 
-def compare_pair_points(people: DataFrame, requests: DataFrame) -> DataFrame:
+def compare_pair_points(people: DataFrame, requests: DataFrame, weight: str | None = None) -> DataFrame:
     """Points of (age, monthly_income) and (monthly_income, age), merged and counted."""
     pts = count_by(
-        named_people(people, requests), ["dataset", "age", "monthly_income"], drop_null=["age", "monthly_income"]
+        named_people(people, requests),
+        ["dataset", "age", "monthly_income"],
+        drop_null=["age", "monthly_income"],
+        weight=weight,
     )
     a, m = F.col("age").cast("double"), F.col("monthly_income").cast("double")
     both = pts.select(
@@ -78,50 +83,63 @@ def compare_pair_points(people: DataFrame, requests: DataFrame) -> DataFrame:
     return _per_side(both, requests).select("pair_id", "side", "x_col", "y_col", "x", "y", "n")
 
 
-def compare_correlation(people: DataFrame, requests: DataFrame) -> DataFrame:
+def compare_correlation(people: DataFrame, requests: DataFrame, weight: str | None = None) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns, diagonal included;
     NULL for fewer than two complete rows or a constant column."""
-    rows = named_people(people, requests)
-    aggs = []
-    for a in NUMERIC:
-        for b in NUMERIC:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-            aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    per_dataset = rows.groupBy("dataset").agg(F.array(*aggs).alias("_m"))
+    rows = named_people(people, requests).withColumn("_w", F.col(weight) if weight else F.lit(1))
+    points = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a in NUMERIC
+        for b in NUMERIC
+    ]
+    keys = ["dataset", "col_a", "col_b"]
+    both = rows.select("dataset", "_w", F.inline(F.array(*points))).where("x IS NOT NULL AND y IS NOT NULL")
+    mean = lambda c: (F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(f"_{c}")
+    varies = ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_varies")
+    centres = both.groupBy(*keys).agg(mean("x"), mean("y"), varies).where("_varies")
+    dx, dy = F.col("x") - F.col("_x"), F.col("y") - F.col("_y")
+    total = lambda c: F.sum(c * F.col("_w"))
+    r = total(dx * dy) / F.sqrt(total(dx * dx)) / F.sqrt(total(dy * dy))
+    values = null_safe_join(both, maybe_broadcast(centres), keys).groupBy(*keys).agg(r.alias("r"))
     all_pairs = F.array(
         *[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for a in NUMERIC for b in NUMERIC]
     )
     grid = sides(requests).select("pair_id", "side", "dataset", F.inline(all_pairs))
-    values = per_dataset.select("dataset", F.inline("_m"))
     return null_safe_join(grid, values, ["dataset", "col_a", "col_b"], "left").select(
         "pair_id", "side", "col_a", "col_b", "r"
     )
 
 
-def compare_age_histogram(people: DataFrame, requests: DataFrame) -> DataFrame:
-    hist = auto_histogram(named_people(people, requests), ["dataset"], "age")
+def compare_age_histogram(people: DataFrame, requests: DataFrame, weight: str | None = None) -> DataFrame:
+    hist = auto_histogram(named_people(people, requests), ["dataset"], "age", weight)
     return _per_side(hist, requests).select("pair_id", "side", "bin_index", "bin_lo", "bin_hi", "n")
 
 
-def compare_pair_histograms(people: DataFrame, requests: DataFrame) -> DataFrame:
+def compare_pair_histograms(people: DataFrame, requests: DataFrame, weight: str | None = None) -> DataFrame:
     rows = named_people(people, requests)
     long = rows.select(
         "dataset",
+        *([weight] if weight else []),
         F.inline(
             F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("double").alias("value")) for c in NUMERIC])
         ),
     )
-    hist = auto_histogram(long, ["dataset", "col"], "value")
+    hist = auto_histogram(long, ["dataset", "col"], "value", weight)
     return _per_side(hist, requests).select("pair_id", "side", "col", "bin_index", "bin_lo", "bin_hi", "n")
 
 
-def compare_age_kde(people: DataFrame, requests: DataFrame, points: int = 200) -> DataFrame:
+def compare_age_kde(
+    people: DataFrame, requests: DataFrame, weight: str | None = None, points: int = 200
+) -> DataFrame:
     """Age density (Scott bandwidth) on 200 points over [min, max], with the
     density scaled to the counts of the side's age histogram."""
     rows = named_people(people, requests).where(F.col("age").isNotNull())
-    stats = rows.groupBy("dataset").agg(F.stddev_samp(F.col("age").cast("double")).alias("sd"))
-    bins = auto_bins(rows, ["dataset"], "age")
+    age, n = F.col("age").cast("double"), F.col(weight) if weight else F.lit(1)
+    centres = rows.groupBy("dataset").agg((F.sum(age * n) / F.sum(n)).alias("_mean"), F.sum(n).alias("_n"))
+    off = (age - F.col("_mean")) * (age - F.col("_mean"))
+    spread = F.when(F.min("age") < F.max("age"), F.sqrt(F.sum(off * n) / (F.max("_n") - 1))).otherwise(0.0)
+    stats = null_safe_join(rows, maybe_broadcast(centres), ["dataset"]).groupBy("dataset").agg(spread.alias("sd"))
+    bins = auto_bins(rows, ["dataset"], "age", weight)
     params = (
         null_safe_join(bins, stats, ["dataset"])
         .where((F.col("n") >= 2) & (F.col("sd") > 0))
@@ -134,21 +152,33 @@ def compare_age_kde(people: DataFrame, requests: DataFrame, points: int = 200) -
             F.col("max").alias("hi"),
         )
     )
-    curve = kde_on_grid(rows, ["dataset"], "age", params, points)
+    curve = kde_on_grid(rows, ["dataset"], "age", params, points, weight)
     scaled = null_safe_join(curve, params.select("dataset", "n", "w"), ["dataset"]).withColumn(
         "scaled_count", F.col("density") * F.col("n") * F.col("w")
     )
     return _per_side(scaled, requests).select("pair_id", "side", "grid_index", "x", "density", "scaled_count")
 
 
-def compare_age_box_by_gender(people: DataFrame, requests: DataFrame) -> DataFrame:
+def compare_age_box_by_gender(people: DataFrame, requests: DataFrame, weight: str | None = None) -> DataFrame:
     rows = named_people(people, requests).where(F.col("gender").isNotNull())
-    box = box_stats(rows, ["dataset", "gender"], "age", LINEAR)
+    box = box_stats(rows, ["dataset", "gender"], "age", LINEAR, weight)
     return _per_side(box, requests).select(
         "pair_id", "side", "gender", "n", "min", "q1", "median", "q3", "max", "whisker_lo", "whisker_hi", "n_outliers"
     )
 
 
+VIEWS = {
+    "compare_correlation": compare_correlation,
+    "compare_pair_points": compare_pair_points,
+    "compare_pair_histograms": compare_pair_histograms,
+    "compare_gender_counts": compare_gender_counts,
+    "compare_income_age_points": compare_income_age_points,
+    "compare_age_histogram": compare_age_histogram,
+    "compare_age_kde": compare_age_kde,
+    "compare_age_box_by_gender": compare_age_box_by_gender,
+}
+
+
 def compare_id_overlap(people: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct identifiers in both datasets, only the left, only the right."""
     ids = named_people(people, requests).where(F.col("aadhaar_id").isNotNull()).select("dataset", "aadhaar_id").distinct()
