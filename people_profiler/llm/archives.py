@@ -22,7 +22,8 @@ from people_profiler.runtime import maybe_broadcast
 
 END = "\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 2000
+# A file is read back as one value, which can't pass 2 GiB.
+FILE_BYTES, RECORDS_PER_FILE = 2**29, 2000
 RECORD = "record_id string, page_id long, record_type string, original string, url string, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -39,7 +40,7 @@ def _record_id(page_id: Column, digest: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, min_payload: int = 0, date: str | None = None) -> None:
+def write_archive(pages: DataFrame, path: str, min_payload: int = 0, date: str | None = None, file_bytes: int = FILE_BYTES) -> None:
     """Write one record per row of ``pages`` (``page_id, url, html``) to WARC
     files below ``path``.
 
@@ -48,6 +49,9 @@ def write_archive(pages: DataFrame, path: str, min_payload: int = 0, date: str |
     Null html is an empty payload; rows that share the smallest id are all
     responses, and rows without id revisit the others. Line breaks in a URL are
     percent-encoded. ``date`` (``yyyy-mm-ddThh:mm:ssZ``) defaults to now.
+    Files hold payloads of at most ``file_bytes``, or a single one that is
+    longer. An empty table gives an archive without records; further columns
+    are ignored.
     """
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
@@ -83,14 +87,19 @@ def write_archive(pages: DataFrame, path: str, min_payload: int = 0, date: str |
         F.lit("Content-Type: application/http; msgtype=response"),
         field("Content-Length", F.octet_length("block").cast("string")),
     )
-    # The text writer ends each row with two line breaks, as a record must.
-    (
-        resolved.withColumn("block", block)
-        .select(F.concat(lines, F.lit(END + END), F.col("block")))
-        .write.option("lineSep", END + END)
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .text(path)
+    records = resolved.withColumn("block", block).select(
+        F.octet_length("html").alias("size"), F.concat(lines, F.lit(END + END), F.col("block")).alias("record")
     )
+    # Long pages are written apart, fewer to a file.
+    largest = rows.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    shorter, per_file = -1, RECORDS_PER_FILE
+    while shorter < largest or shorter < 0:
+        longest = file_bytes // per_file if per_file > 1 else largest
+        # The text writer ends each row with two line breaks, as a record must.
+        records.where((F.col("size") > shorter) & (F.col("size") <= longest)).select("record").write.mode("append").option(
+            "lineSep", END + END
+        ).option("maxRecordsPerFile", per_file).text(path)
+        shorter, per_file = longest, max(1, per_file // 16)
 
 
 def parse_records(data: bytes) -> Iterator[dict]:

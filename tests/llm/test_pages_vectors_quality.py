@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import pathlib
 import random
 
 import numpy as np
@@ -27,6 +28,13 @@ def test_archive_round_trip(spark, scratch):
         original = first[html or ""]
         assert (r.record_type, r.refers_to) == (("response", None) if original == page_id else ("revisit", original))
     assert {bytes(r.payload).decode() for r in records.collect() if r.payload is not None} == set(first)
+    # Files of at most 40 bytes of payload, and a longer one for itself.
+    long = pages.unionAll(spark.createDataFrame([(i, "u", "x" * (i - 90)) for i in range(100, 160)], pages.schema)).coalesce(1)
+    archives.write_archive(long, f"{scratch}/small", file_bytes=40)
+    files = [f.read_bytes() for f in pathlib.Path(f"{scratch}/small").glob("part-*")]
+    kept = [[len(r["payload"]) for r in archives.parse_records(f)] for f in files]
+    assert all(sum(sizes) <= 40 or len(sizes) == 1 for sizes in kept) and max(map(len, kept)) > 1
+    assert sum(map(len, kept)) == long.count()
     archives.write_archive(pages.where("false"), f"{scratch}/none")
     assert archives.read_archive(spark, f"{scratch}/none").count() == 0
 
