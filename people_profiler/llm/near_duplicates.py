@@ -29,10 +29,12 @@ BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 # Buckets with more documents outside their largest component are divided.
 WIDE = 32
-# Counters that tell rare shingles from frequent ones.
-SLOTS, SLAB = 2**18, 2**12
-# Shingle sets that meet in one comparison, from either side.
-BLOCK = 64
+# Counters that tell rare shingles from frequent ones: one per shingle, within
+# these bounds, as every task gets them all.
+LEAST_SLOTS, MOST_SLOTS, SLAB = 2**18, 2**24, 2**12
+# Shingle sets that meet in one comparison, from either side, and blocks of them
+# that meet in one place.
+BLOCK, GRID = 64, 16
 NO_ID = 2**63 - 1
 REMEMBERED_WORDS = 500_000
 
@@ -234,7 +236,7 @@ def _split_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
         .where("parts > 1")
         .select("bucket", F.col("largest.component").alias("core"), "size", (F.col("size") - F.col("largest.n")).alias("outside"))
     )
-    return placed.join(split, "bucket")
+    return placed.join(maybe_broadcast(stored(split, "bucket-parts")), "bucket")
 
 
 def _links_apart(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -242,7 +244,8 @@ def _links_apart(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     comparing all members outside its core with the whole bucket.
 
     Both sides are packed into blocks of about BLOCK sets, and a pair of blocks
-    gives back one link for each two components it joins.
+    gives back one link for each two components it joins. The pairs of a bucket
+    are dealt out as a grid, so that a large one is compared in many places.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,19 +265,22 @@ def _links_apart(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             ends = np.array(list(links.values()), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    def packed(rows: DataFrame, count: str, name: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("member"), F.ceil(F.col(count) / BLOCK))
-        return rows.groupBy("bucket", part.alias(f"{name}_part")).agg(
-            F.collect_list(F.struct("member", "component", "shingles")).alias(name)
-        )
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK)
+
+    def packed(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
+        """Blocks of one side, a copy for each stretch of the other side's."""
+        part = F.pmod(F.xxhash64("member"), blocks(own)).alias("part")
+        stretches = F.sequence(F.lit(0), F.floor((blocks(other) - 1) / GRID).cast("int"))
+        packs = rows.groupBy("bucket", own, other, part).agg(F.collect_list(F.struct("member", "component", "shingles")).alias(name))
+        return packs.select("bucket", name, F.floor(F.col("part") / GRID).cast("int").alias(own), F.explode(stretches).alias(other))
 
     rows = split.join(sets.withColumnRenamed("id", "member"), "member")
-    outside = packed(rows.where("component != core"), "outside", "outsiders")
-    met = outside.join(packed(rows, "size", "others"), "bucket").select("outsiders", "others")
-    return met.mapInArrow(compare, "a long, b long")
+    outsiders = packed(rows.where("component != core"), "outside", "size", "outsiders")
+    met = outsiders.join(packed(rows, "size", "outside", "others"), ["bucket", "outside", "size"])
+    return met.select("outsiders", "others").mapInArrow(compare, "a long, b long")
 
 
-def _slot_counts(sets: DataFrame) -> np.ndarray:
+def _slot_counts(sets: DataFrame, slots: int) -> np.ndarray:
     """How many values of the sets fall into each slot. Tasks count what they
     read, then their counts are added up slab by slab."""
 
@@ -283,9 +289,10 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
         return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), parts], ["slab", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = np.zeros(SLOTS, np.int64)
+        met = np.zeros(slots, np.int64)
         for batch in batches:
-            met += np.bincount(batch.column(0).flatten().to_numpy() % SLOTS, minlength=SLOTS)
+            slot, n = np.unique(batch.column(0).flatten().to_numpy() % slots, return_counts=True)
+            met[slot] += n
         yield slabs({i: part for i, part in enumerate(met.reshape(-1, SLAB)) if part.any()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,9 +303,9 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
         yield slabs(sums)
 
     schema = "slab int, counts array<long>"
-    met = np.zeros((SLOTS // SLAB, SLAB), np.int64)
+    met = np.zeros((slots // SLAB, SLAB), np.uint32)
     for row in sets.mapInArrow(count, schema).repartition("slab").mapInArrow(add, schema).collect():
-        met[row.slab] = row.counts
+        met[row.slab] = np.minimum(row.counts, 2**32 - 1)
     return met.ravel()
 
 
@@ -309,18 +316,20 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> Data
     Under any common order of shingles, two similar sets have one of their
     first ``n - ceil(n * percent / 100) + 1`` shingles in common. So each
     document joins one bucket per such shingle. Shingles are ordered from rare
-    to frequent, by how often their slot of a table of fixed size is met.
+    to frequent, by how often their slot of a table of counters is met.
     """
     ids = members.select("member", "n_shingles").distinct()
     held = stored(ids.join(sets.withColumnRenamed("id", "member"), "member"), "wide-members")
-    shared = held.sparkSession.sparkContext.broadcast(_slot_counts(held.select("shingles")))
+    total = held.agg(F.sum("n_shingles")).first()[0] or 0
+    slots = min(MOST_SLOTS, max(LEAST_SLOTS, 2 ** int(total).bit_length()))
+    shared = held.sparkSession.sparkContext.broadcast(_slot_counts(held.select("shingles"), slots))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             picked = []
             for shingles in batch.column("shingles"):
                 values = shingles.values.to_numpy()
-                met = shared.value[values % SLOTS]
+                met = shared.value[values % slots]
                 first = np.lexsort((values, met))[: len(values) - -(-len(values) * percent // 100) + 1]
                 # A slot met once belongs to a shingle of one document.
                 picked.append(values[first[met[first] > 1]])

@@ -2,14 +2,16 @@
 
 Vectors are grouped by length into blocks, longest first within a task. A first
 pass over one block per query gives each query a score that its results must
-reach. For every further block, that score, the query's length and the block's
-longest vector give a cosine the block's vectors must reach: none can if it is
-above 1; if it is high, single coordinates rule vectors out; otherwise short
-vectors are ruled out by length. What is left is scored exactly.
+reach. Blocks whose vectors are too short for that are never sent to the query.
+For every other block, that score, the query's length and the block's longest
+vector give a cosine the block's vectors must reach: none can if it is above 1;
+if it is high, single coordinates rule vectors out; otherwise short vectors are
+ruled out by length. What is left is scored exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,22 +21,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from people_profiler.llm.storage import stored
-from people_profiler.runtime import shuffle_partitions
+from people_profiler.runtime import maybe_broadcast, shuffle_partitions
 
 BLOCK, QUERIES = 2048, 512
 # From this cosine on, coordinates rule out more than lengths do.
 COORDINATE_COSINE = 0.9
 EXACT = 2.0**53
-BLOCKS = "width int, top double, ids binary, rows binary, data binary"
+BLOCKS = "width int, top double, part int, ids binary, rows binary, data binary"
 
 
 def _packed(width: int, ids: np.ndarray, rows: np.ndarray, data: np.ndarray) -> dict:
-    """A block of vectors, longest first."""
+    """A block of vectors, longest first, with the number of its task."""
     lengths = np.sqrt((data * data).sum(axis=1))
     order = np.argsort(-lengths, kind="stable")
     return {
         "width": width,
         "top": float(lengths[order[0]]),
+        "part": TaskContext.get().partitionId(),
         "ids": ids[order].tobytes(),
         "rows": rows[order].tobytes(),
         "data": np.ascontiguousarray(data[order]).tobytes(),
@@ -42,7 +45,7 @@ def _packed(width: int, ids: np.ndarray, rows: np.ndarray, data: np.ndarray) ->
 
 
 SCHEMA = pa.schema(
-    [("width", pa.int32()), ("top", pa.float64()), ("ids", pa.binary()), ("rows", pa.binary()), ("data", pa.binary())]
+    [("width", pa.int32()), ("top", pa.float64()), ("part", pa.int32()), ("ids", pa.binary()), ("rows", pa.binary()), ("data", pa.binary())]
 )
 
 
@@ -189,12 +192,12 @@ def largest_products(vectors: DataFrame, k: int = 5, every: int = 50, scale: flo
     floors = F.transform("values", lambda x: F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x))
     blocks = stored(blocks_by_length(whole.select("vec_id", floors.alias("values"))), "vector-blocks")
     queries = stored(query_blocks(blocks, every), "query-blocks").select(
-        "width", F.xxhash64("rows").alias("query_block"), *[F.col(c).alias(f"q_{c}") for c in ("ids", "rows", "data")]
+        "width", F.col("top").alias("q_top"), F.xxhash64("rows").alias("query_block"), *[F.col(c).alias(f"q_{c}") for c in ("ids", "rows", "data")]
     )
     # One long-vector block per width gives every query a first lower bound.
     longest = blocks.groupBy("width").agg(F.max_by(F.struct("ids", "rows", "data"), "top").alias("first"))
     unknown = [F.lit(None).cast("array<long>").alias("known_rows"), F.lit(None).cast("array<long>").alias("known")]
-    first = _best(queries.join(longest, "width").select("*", "first.*", *unknown).drop("first", "query_block"), k)
+    first = _best(queries.join(longest, "width").select("*", "first.*", *unknown).drop("first", "query_block", "q_top"), k)
     bounds = stored(
         first.groupBy("query_row").agg(F.min("score").alias("score"), F.count("*").alias("n")).where(F.col("n") == k),
         "bounds",
@@ -206,14 +209,28 @@ def largest_products(vectors: DataFrame, k: int = 5, every: int = 50, scale: flo
         .agg(F.collect_list("query_row").alias("known_rows"), F.collect_list("score").alias("known")),
         "block-bounds",
     )
-    # Every query block meets every candidate block once, spread over slots.
-    slots = 4 * shuffle_partitions(vectors.sparkSession)
-    slot = F.pmod(F.xxhash64("rows"), F.lit(slots))
-    asked = queries.join(of_block, "query_block", "left").withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    met = asked.join(blocks.withColumn("slot", slot.cast("int")), ["slot", "width"])
+    # Query blocks meet candidate blocks in a grid: columns by length, rows by
+    # chance, as many of each as move the fewest vectors.
+    parts = shuffle_partitions(vectors.sparkSession)
+    columns = min(parts, math.ceil(math.sqrt(4 * parts * every)))
+    lanes = math.ceil(4 * parts / columns)
+    column = F.floor(F.col("part") * columns / parts).cast("int").alias("column")
+    tops = blocks.groupBy("width", column).agg(F.max("top").alias("top"))
+    # What the best of a column must reach for the least demanding query.
+    unknown_rows = F.coalesce(F.size("known"), F.lit(0)) * 8 < F.octet_length("q_rows")
+    within_reach = F.array_min("known") * (1 - 1e-9) <= F.col("q_top") * F.col("top")
+    asked = (
+        queries.join(of_block, "query_block", "left")
+        .withColumn("lane", F.pmod("query_block", F.lit(lanes)).cast("int"))
+        .join(maybe_broadcast(tops), "width")
+        .where(unknown_rows | within_reach)
+        .drop("top")
+    )
+    candidates = blocks.select("width", "ids", "rows", "data", column, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+    met = asked.join(candidates, ["width", "column", "lane"])
     ranked = Window.partitionBy("query_row", "query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        _best(met.drop("slot", "top", "query_block"), k)
+        _best(met.drop("column", "lane", "q_top", "query_block"), k)
         .withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

@@ -122,7 +122,10 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_chains_of_edits_over_a_common_passage(spark):
+@pytest.mark.parametrize(("block", "grid"), [(64, 16), (2, 2)])
+def test_chains_of_edits_over_a_common_passage(spark, monkeypatch, block, grid):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "GRID", grid)
     """Neighbours in a chain are alike, its ends are not; many unlike documents
     share most of their text, and some have a shorter copy."""
     chain = [[f"w{i}" for i in range(k, k + 120)] for k in range(0, 200, 8)]
