@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from people_profiler.plans import compare
+from people_profiler.plans import compare, differences
 from people_profiler.runtime import fresh_dir
 from people_profiler.sources import comparison_store
 from people_profiler.sources.tables import read_table
@@ -54,6 +54,14 @@ def link_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.link_candidates(*_inputs(spark, tables_dir))
 
 
+def compare_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return differences.compare_distances(*_inputs(spark, tables_dir))
+
+
+def reconcile_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return differences.reconcile_datasets(*_inputs(spark, tables_dir))
+
+
 def write_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store all views of every requested comparison and return the manifest."""
     return comparison_store.write_comparisons(*_inputs(spark, tables_dir), fresh_dir(spark, "comparisons"))

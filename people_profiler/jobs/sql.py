@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from people_profiler.jobs.datasets import stored_lines
-from people_profiler.plans import sql_families, sql_requests
+from people_profiler.plans import sql_answers, sql_families, sql_requests
 from people_profiler.runtime import freeze, fresh_dir
 from people_profiler.sources import topics
 from people_profiler.sources.tables import read_table
@@ -100,3 +100,8 @@ def sql_scalar_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sql_nested_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _family(spark, tables_dir, "sql_nested_functions")
+
+
+def sql_family_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer one question per kind of SQL over every dataset, in one table."""
+    return sql_answers.answer_all(spark, read_table(spark, tables_dir, "person_records"))

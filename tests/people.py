@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 from people_profiler.schema import PERSON_FIELDS, TYPED_SCHEMA
 from pyspark.sql import types as T
 
@@ -16,3 +20,11 @@ def person(dataset="d1", **fields):
 
 def frame(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
+
+
+def table_rows(root, scale, name):
+    """A test table's rows as dicts; skips the test if the folder is missing."""
+    folder = Path(root) / scale
+    if not folder.exists():
+        pytest.skip(f"no {scale} tables")
+    return pq.read_table(folder / f"{name}.parquet").to_pylist()
