@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from people_profiler.plans import cleaning, quality
 from people_profiler.plans import people as people_plans
-from people_profiler.plans import quality
 from people_profiler.runtime import fresh_dir
 from people_profiler.sources.tables import read_table
 
@@ -43,6 +43,16 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.column_null_profile(_people(spark, tables_dir))
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_dependencies(_people(spark, tables_dir))
+
+
+def clean_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a clean copy of every dataset and return its rows."""
+    geo = read_table(spark, tables_dir, "state_geo")
+    return cleaning.store_clean(_people(spark, tables_dir), geo, fresh_dir(spark, "clean"))
+
+
 def duplicate_aadhaar_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_aadhaar_ids(_people(spark, tables_dir))
 
