@@ -19,16 +19,19 @@ are always accepted, even to a name never created.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from people_profiler.functions.names import display_name, topic_name
-from people_profiler.operators.ranking import ordinal
-from people_profiler.runtime import freeze, maybe_broadcast, path_exists
+from people_profiler.operators.ranking import running_total
+from people_profiler.runtime import freeze, maybe_broadcast, null_safe_join, path_exists
 
 DUPLICATE_NAME = "duplicate_name"
 
+# Line numbers that one task ranks at a time.
+BLOCK_LINES = 100_000
+
 STORED_LINE_SCHEMA = T.StructType(
     [
         T.StructField("upload_id", T.LongType()),
@@ -202,9 +205,21 @@ def upload_log(spark: SparkSession, store: str) -> DataFrame:
 def replay(stored: DataFrame) -> DataFrame:
     """Every stored line with its 0-based position in storage order: by
     arrival of its upload (``uploaded_at``, ``upload_id``), then line number.
-    Columns: topic, position, upload_id, line_no, line."""
-    ordered = ordinal(stored, ["topic"], ["uploaded_at", "upload_id", "entry_id", "line_no"])
-    return ordered.select("topic", "position", "upload_id", "line_no", F.col("value").alias("line"))
+    Columns: topic, position, upload_id, line_no, line.
+
+    Uploads are cut into blocks of line numbers. Running totals over the blocks'
+    sizes give each block's first position, and lines are only ranked within
+    their block, so a bulk upload is spread over many tasks."""
+    block = ["topic", "uploaded_at", "upload_id", "entry_id", "block"]
+    lines = stored.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+    sizes = lines.groupBy(*block).agg(F.count(F.lit(1)).alias("n"))
+    starts = running_total(sizes, ["topic"], block[1:], weight="n", cum_col="end").select(
+        *block, (F.col("end") - F.col("n")).alias("start")
+    )
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    return null_safe_join(lines.withColumn("rank", within), maybe_broadcast(starts), block).select(
+        "topic", (F.col("start") + F.col("rank") - 1).cast("long").alias("position"), "upload_id", "line_no", F.col("value").alias("line")
+    )
 
 
 def dataset_sizes(log: DataFrame) -> DataFrame:
