@@ -21,6 +21,7 @@ from people_profiler.operators.quantiles import LINEAR, box_stats
 from people_profiler.runtime import maybe_broadcast, null_safe_join
 
 NUMERIC = ["age", "monthly_income"]
+PAIR = ["left_dataset", "right_dataset"]
 
 
 def sides(requests: DataFrame) -> DataFrame:
@@ -183,15 +184,17 @@ def compare_id_overlap(people: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct identifiers in both datasets, only the left, only the right."""
     ids = named_people(people, requests).where(F.col("aadhaar_id").isNotNull()).select("dataset", "aadhaar_id").distinct()
     n_ids = ids.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = requests.select("pair_id", "left_dataset", "right_dataset")
-    left_ids = ids.join(pairs, ids["dataset"] == pairs["left_dataset"]).select(
-        "pair_id", F.col("right_dataset").alias("dataset"), "aadhaar_id"
+    pairs = requests.select("pair_id", *PAIR)
+    left_ids = ids.withColumnRenamed("dataset", "left_dataset").join(pairs.select(*PAIR).distinct(), "left_dataset")
+    both = (
+        left_ids.join(ids.withColumnRenamed("dataset", "right_dataset"), ["right_dataset", "aadhaar_id"])
+        .groupBy(*PAIR)
+        .agg(F.count(F.lit(1)).alias("n_both"))
     )
-    both = left_ids.join(ids, ["dataset", "aadhaar_id"]).groupBy("pair_id").agg(F.count(F.lit(1)).alias("n_both"))
     counted = (
         pairs.join(n_ids.withColumnRenamed("dataset", "left_dataset").withColumnRenamed("_n", "n_left"), "left_dataset", "left")
         .join(n_ids.withColumnRenamed("dataset", "right_dataset").withColumnRenamed("_n", "n_right"), "right_dataset", "left")
-        .join(both, "pair_id", "left")
+        .join(both, PAIR, "left")
     )
     nl, nr, nb = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("n_left", "n_right", "n_both"))
     return counted.select(
@@ -223,19 +226,20 @@ def link_candidates(people: DataFrame, requests: DataFrame) -> DataFrame:
     keyed = usable.groupBy("dataset", "aadhaar_id", "dob", surname.alias("surname"), "age").agg(
         F.count(F.lit(1)).alias("_c")
     )
-    pairs = requests.select("pair_id", "left_dataset", "right_dataset")
+    pairs = requests.select(*PAIR).distinct()
     left = keyed.join(pairs, keyed["dataset"] == pairs["left_dataset"]).select(
-        "pair_id", "dob", "surname", "age", F.col("aadhaar_id").alias("left_id"), F.col("_c").alias("_cl")
+        *PAIR, "dob", "surname", "age", F.col("aadhaar_id").alias("left_id"), F.col("_c").alias("_cl")
     )
     right = keyed.join(pairs, keyed["dataset"] == pairs["right_dataset"]).select(
-        "pair_id",
+        *PAIR,
         "dob",
         "surname",
         F.explode(F.array(F.col("age") - 1, F.col("age"), F.col("age") + 1)).alias("age"),
         F.col("aadhaar_id").alias("right_id"),
         F.col("_c").alias("_cr"),
     )
-    matched = left.join(right, ["pair_id", "dob", "surname", "age"])
-    return matched.groupBy("pair_id", "left_id", "right_id").agg(
+    matched = left.join(right, [*PAIR, "dob", "surname", "age"])
+    links = matched.groupBy(*PAIR, "left_id", "right_id").agg(
         F.sum(F.col("_cl") * F.col("_cr")).cast("long").alias("n")
     )
+    return requests.select("pair_id", *PAIR).join(links, PAIR).select("pair_id", "left_id", "right_id", "n")

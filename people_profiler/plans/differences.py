@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from people_profiler.operators.ranking import running_total
-from people_profiler.plans.compare import NUMERIC, named_people
+from people_profiler.plans.compare import NUMERIC, PAIR, named_people
 from people_profiler.runtime import freeze, maybe_broadcast
 from people_profiler.schema import DIMENSIONS, PERSON_FIELDS
 
-PAIR = ["left_dataset", "right_dataset"]
 LEFT, RIGHT = 1, 2
 
 
