@@ -170,15 +170,19 @@ SELECT dataset, aadhaar_id,
 FROM data
 """
 
-# Array, map, struct and JSON built-ins, and explode.
+# Array, map, struct and JSON built-ins, and explode. Greatest texts need sorted
+# rows, so equal words are counted first and their parts summed without the texts.
 NESTED_FUNCTIONS = """
-SELECT dataset, word, count(*) AS n,
+SELECT dataset, word, sum(n) AS n,
        max(get_json_object(to_json(named_struct('c', category)), '$.c')) AS some_category,
-       sum(size(parts)) AS n_parts,
+       sum(n_parts) AS n_parts,
        max(element_at(map('g', gender), 'g')) AS some_gender
 FROM (
-  SELECT dataset, category, gender, split(street, ' ') AS parts, explode(split(street, ' ')) AS word
-  FROM data WHERE street IS NOT NULL)
+  SELECT dataset, category, gender, word, count(*) AS n, sum(n_parts) AS n_parts
+  FROM (
+    SELECT dataset, category, gender, size(split(street, ' ')) AS n_parts, explode(split(street, ' ')) AS word
+    FROM data WHERE street IS NOT NULL)
+  GROUP BY dataset, category, gender, word)
 GROUP BY dataset, word
 """
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
 from people_profiler.jobs import report as report_jobs
+from people_profiler.jobs import sql as sql_jobs
 
 
 def _plan(df) -> str:
@@ -38,3 +40,10 @@ def test_no_cross_joins_or_python_in_any_report_compare_or_quality_job(spark, sf
                     continue
                 plan = _plan(fn(spark, sf001))
                 assert not [b for b in banned if b in plan], name
+
+
+def test_exploded_words_are_counted_before_they_are_sorted(spark, sf001):
+    plan = _plan(sql_jobs.sql_nested_functions(spark, sf001))
+    operators = re.findall(r"(?m)^[\s:+*|-]*(?:\(\d+\) )?(\w+)", plan)
+    above = [o for o in operators[: operators.index("Generate")] if o != "Project"]
+    assert above[-1] == "HashAggregate"
