@@ -104,3 +104,13 @@ def test_no_people(spark, scratch):
     geo = spark.createDataFrame([], "state string, lat double, lon double")
     assert cleaning.store_clean(nobody, geo, f"{scratch}/clean").isEmpty()
     assert quality.column_dependencies(nobody).isEmpty()
+
+
+def test_single_values_are_paired_together(spark):
+    rows = [person(aadhaar_id=f"id {i}", phone=f"phone {i}", gender="F") for i in range(50)]
+    people = frame(spark, rows)
+    assert sorted((r.a, r.b, r.n) for r in quality.value_pairs(people).collect()) == [
+        ("aadhaar_id", "gender", 50), ("aadhaar_id", "phone", 50), ("gender", "phone", 50)
+    ]
+    got = {(r.determinant, r.dependent): tuple(r)[3:] for r in quality.column_dependencies(people).where("n_rows > 0").collect()}
+    assert got["gender", "phone"] == (50, 1, 49) and got["phone", "gender"] == got["phone", "aadhaar_id"] == (50, 50, 0)
