@@ -68,6 +68,25 @@ def test_csv_files_hold_every_record(spark, scratch):
     )
 
 
+@pytest.mark.parametrize("job", [datasets.scan_inferred_schema])
+def test_schemas_are_inferred_once(spark, data_root, monkeypatch, job):
+    infer, columns = inferred.infer_schemas, spark.sparkContext.accumulator(0)
+
+    def counted(stored):
+        def count(batches):
+            for batch in batches:
+                columns.add(batch.num_rows)
+                yield batch
+
+        found = infer(stored)
+        return found.mapInArrow(count, found.schema)
+
+    tables = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(inferred, "infer_schemas", counted)
+    job(spark, tables).collect()
+    assert columns.value == infer(datasets.stored_lines(spark, tables)).count()
+
+
 def _plain_type(values: list) -> str:
     kinds = {type(v) for v in values if v is not None}
     if kinds == {dict}:
