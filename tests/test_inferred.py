@@ -68,7 +68,7 @@ def test_csv_files_hold_every_record(spark, scratch):
     )
 
 
-@pytest.mark.parametrize("job", [datasets.scan_inferred_schema])
+@pytest.mark.parametrize("job", [datasets.scan_inferred_schema, datasets.export_inferred_csv])
 def test_schemas_are_inferred_once(spark, data_root, monkeypatch, job):
     infer, columns = inferred.infer_schemas, spark.sparkContext.accumulator(0)
 
