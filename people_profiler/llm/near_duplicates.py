@@ -141,6 +141,23 @@ def _near_in_size(a: str, b: str, percent: int):
     return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
 
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket, member, n_shingles`` of all buckets with several members, with
+    the bucket's smallest member as ``hub``, its ``hub_size``, and ``n`` members.
+
+    Most buckets have one member, so the entries are far more than what is left
+    of them. They are dealt out by bucket once, for the hubs and the members.
+    """
+    entries = classes.select("member", "n_shingles", F.explode("bands").alias("bucket")).repartition("bucket")
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.min(F.struct("member", "n_shingles")).alias("hub"), F.max("member").alias("last"), F.count("*").alias("n"))
+        .where("hub.member != last")
+        .select("bucket", F.col("hub.member").alias("hub"), F.col("hub.n_shingles").alias("hub_size"), "n")
+    )
+    return entries.join(shared, "bucket")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar shingle sets, one row per document:
     ``doc_id, n_shingles, component_id, kept``.
@@ -162,14 +179,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("id").alias("member"), F.any_value("bands").alias("bands")),
         "shingle-classes",
     )
-    entries = classes.select("member", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min(F.struct("member", "n_shingles")).alias("hub"), F.max("member").alias("last"), F.count("*").alias("n"))
-        .where("hub.member != last")
-        .select("bucket", F.col("hub.member").alias("hub"), F.col("hub.n_shingles").alias("hub_size"), "n")
-    )
-    buckets = stored(entries.join(shared, "bucket"), "buckets")
+    buckets = stored(_shared_buckets(classes), "buckets")
     wanted = stored(buckets.select(F.col("member").alias("id")).distinct(), "bucket-members")
     sets = stored(
         _shingle_sets(

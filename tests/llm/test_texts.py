@@ -232,3 +232,19 @@ def test_splitting_tree_deals_every_block_once(spark):
 
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokenizer_path("byte_bpe_50k.json"))
+
+
+def test_bucket_entries_are_dealt_out_once(spark):
+    rows = [(1, 9, [10, 20]), (2, 8, [10, 30]), (3, 7, [40, 30]), (4, 6, [50, 60])]
+    classes = spark.createDataFrame(rows, "member long, n_shingles long, bands array<long>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As on tables too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shared = near_duplicates._shared_buckets(classes)
+        found = {(r.bucket, r.member, r.n_shingles, r.hub, r.hub_size, r.n) for r in shared.collect()}
+        plan = shared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {(10, 1, 9, 1, 9, 2), (10, 2, 8, 1, 9, 2), (30, 2, 8, 2, 8, 2), (30, 3, 7, 2, 8, 2)}
+    assert plan.count("Exchange hashpartitioning(bucket") - plan.count("ReusedExchange") == 1
