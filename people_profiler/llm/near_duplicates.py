@@ -35,6 +35,8 @@ LEAST_SLOTS, MOST_SLOTS, SLAB = 2**18, 2**24, 2**12
 # Shingle sets that meet in one comparison, from either side, and blocks of them
 # that meet in one place.
 BLOCK, GRID = 64, 16
+# Documents whose numbers are sent to every task, to pick their sets there.
+SENT_IDS = 1_000_000
 NO_ID = 2**63 - 1
 REMEMBERED_WORDS = 500_000
 
@@ -184,7 +186,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = stored(
         _shingle_sets(
             docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text").join(
-                maybe_broadcast(wanted, 1_000_000), "id", "left_semi"
+                maybe_broadcast(wanted, SENT_IDS), "id", "left_semi"
             ),
             shingle_words,
         ),
@@ -277,16 +279,28 @@ def _links_apart(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     blocks = lambda count: F.ceil(F.col(count) / BLOCK)
 
+    place = ["bucket", "outside", "size"]
+
     def packed(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
-        """Blocks of one side, a copy for each stretch of the other side's."""
-        part = F.pmod(F.xxhash64("member"), blocks(own)).alias("part")
+        """Blocks of one side, a copy for each stretch of the other side's. The
+        sets are dealt out by the place where they meet, once for packing them
+        and for meeting the other side."""
+        part = F.pmod(F.xxhash64("member"), blocks(own))
         stretches = F.sequence(F.lit(0), F.floor((blocks(other) - 1) / GRID).cast("int"))
-        packs = rows.groupBy("bucket", own, other, part).agg(F.collect_list(F.struct("member", "component", "shingles")).alias(name))
-        return packs.select("bucket", name, F.floor(F.col("part") / GRID).cast("int").alias(own), F.explode(stretches).alias(other))
-
-    rows = split.join(sets.withColumnRenamed("id", "member"), "member")
+        dealt = rows.select(
+            "bucket",
+            part.alias("part"),
+            F.floor(part / GRID).cast("int").alias(own),
+            F.explode(stretches).alias(other),
+            F.struct("member", "component", "shingles").alias("set"),
+        ).repartition(*place)
+        return dealt.groupBy(*place, "part").agg(F.collect_list("set").alias(name)).drop("part")
+
+    # Few sets are compared again, so only these are dealt out.
+    needed = maybe_broadcast(split.select(F.col("member").alias("id")).distinct(), SENT_IDS)
+    rows = split.join(sets.join(needed, "id", "left_semi").withColumnRenamed("id", "member"), "member")
     outsiders = packed(rows.where("component != core"), "outside", "size", "outsiders")
-    met = outsiders.join(packed(rows, "size", "outside", "others"), ["bucket", "outside", "size"])
+    met = outsiders.join(packed(rows, "size", "outside", "others"), place)
     return met.select("outsiders", "others").mapInArrow(compare, "a long, b long")
 
 
@@ -328,7 +342,7 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> Data
     document joins one bucket per such shingle. Shingles are ordered from rare
     to frequent, by how often their slot of a table of counters is met.
     """
-    ids = members.select("member", "n_shingles").distinct()
+    ids = maybe_broadcast(members.select("member", "n_shingles").distinct(), SENT_IDS)
     held = stored(ids.join(sets.withColumnRenamed("id", "member"), "member"), "wide-members")
     total = held.agg(F.sum("n_shingles")).first()[0] or 0
     slots = min(MOST_SLOTS, max(LEAST_SLOTS, 2 ** int(total).bit_length()))

@@ -248,3 +248,23 @@ def test_bucket_entries_are_dealt_out_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert found == {(10, 1, 9, 1, 9, 2), (10, 2, 8, 1, 9, 2), (30, 2, 8, 2, 8, 2), (30, 3, 7, 2, 8, 2)}
     assert plan.count("Exchange hashpartitioning(bucket") - plan.count("ReusedExchange") == 1
+
+
+def test_compared_sets_are_dealt_out_once(spark):
+    rows = [(7, 1, 10, 1, 1, 3, 1), (7, 2, 8, 1, 1, 3, 1), (7, 3, 9, 3, 1, 3, 1)]
+    names = ["bucket", "member", "n_shingles", "component", "core", "size", "outside"]
+    split = spark.createDataFrame(rows, ", ".join(f"{n} long" for n in names))
+    held = [(1, [*range(10)]), (2, [*range(8)]), (3, [*range(8), 20]), (4, [*range(8)])]
+    sets = spark.createDataFrame(held, "id long, shingles array<long>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As on tables too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = near_duplicates._links_apart(split, sets, 80)
+        found = [tuple(r) for r in links.collect()]
+        plan = links._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == [(3, 2)]
+    # Once for the documents outside the core, once for the whole bucket.
+    assert plan.count("Exchange hashpartitioning(bucket") == 2
